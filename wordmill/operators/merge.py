@@ -1,0 +1,56 @@
+"""Idempotent merges into a stored table kept as numbered snapshots.
+
+A stored table is a folder of snapshots ``v000001``, ``v000002``, ...; the
+newest one with Spark's ``_SUCCESS`` marker is current.  A merge reads the
+current snapshot, combines it with the arriving rows through a reducer that
+keeps one row per key, and commits the result as the next snapshot.  Because
+the reducers are idempotent and order-free, replaying a batch, or applying
+batches in another split or order, leaves the same table; a merge that dies
+half-way leaves no marker and is simply not current.
+"""
+
+from __future__ import annotations
+
+import posixpath
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    fs, root = _fs(spark, table_path)
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                versions.append(int(name[1:]))
+    return sorted(versions)
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    versions = committed_versions(spark, table_path)
+    if not versions:
+        return None
+    return spark.read.parquet(posixpath.join(table_path, f"v{versions[-1]:06d}"))
+
+
+def merge_into(spark: SparkSession, table_path: str, incoming: DataFrame,
+               reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``incoming`` into the stored table and return the new snapshot."""
+    versions = committed_versions(spark, table_path)
+    current = read_current(spark, table_path)
+    combined = incoming if current is None else current.unionByName(incoming)
+    merged = reduce(combined)
+    target = posixpath.join(table_path, f"v{(versions[-1] if versions else 0) + 1:06d}")
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

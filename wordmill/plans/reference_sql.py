@@ -302,3 +302,54 @@ FROM run_configs c LEFT JOIN v USING (config_id)"""
 EXPORT_RESULTS = f"WITH {DOCS} SELECT doc_id, url, lang, text, crawled_at FROM docs WHERE text IS NOT NULL"
 
 UPSERT_CORPUS = f"WITH {DOCS} SELECT doc_id, url, host, lang, text, crawled_at, ingested_at FROM docs"
+
+# --- whole runs and streams -------------------------------------------------------------------
+
+RUN_TEXT_ANALYSIS = f"""WITH {CORPUS}, {FILTERED}, {WS_FILTERED},
+r AS (SELECT count(DISTINCT word) FILTER (WHERE length(word) >= 2) AS v FROM (SELECT unnest(f) AS word FROM filtered)),
+w AS (SELECT count(DISTINCT word) FILTER (WHERE length(word) >= 2) AS v FROM (SELECT unnest(f) AS word FROM ws_filtered)),
+n AS (SELECT count(*) AS n_docs FROM corpus),
+flows(flow, ws, num_features) AS (VALUES ('basic', false, 20000), ('whitespace', true, 20000),
+      ('compact', false, 1000), ('classifier', false, 20000), ('embedding', false, NULL))
+SELECT flow, n_docs, CASE WHEN ws THEN w.v ELSE r.v END AS vocab_size, num_features::INT AS num_features,
+       CASE WHEN num_features IS NULL THEN NULL ELSE num_features < (CASE WHEN ws THEN w.v ELSE r.v END) END
+         AS collisions_expected
+FROM flows, n, r, w"""
+
+_ON_TIME = f"""{DOCS},
+ontime AS (SELECT * FROM docs WHERE text IS NOT NULL AND NOT (ingested_at - crawled_at > INTERVAL 48 HOUR))"""
+
+STREAM_TERM_COUNTS_HOURLY = f"""WITH {_ON_TIME},
+t AS (SELECT date_trunc('hour', crawled_at AT TIME ZONE 'UTC') AS window_start,
+             unnest({without_stop_words(regex_tokens())}) AS word FROM ontime)
+SELECT window_start, word, count(*) AS occurrences FROM t WHERE length(word) >= 2 GROUP BY ALL"""
+
+STREAM_HOST_ACTIVITY = f"""WITH {_ON_TIME}
+SELECT {_HOST} AS host, date_trunc('hour', crawled_at AT TIME ZONE 'UTC') AS window_start, count(*) AS n_docs,
+       sum(len({regex_tokens()}))::BIGINT AS n_tokens
+FROM ontime WHERE host IS NOT NULL GROUP BY ALL"""
+
+STREAM_NEW_TERMS_DAILY = f"""WITH {_ON_TIME},
+t AS (SELECT DISTINCT (crawled_at AT TIME ZONE 'UTC')::DATE AS day, word FROM (
+        SELECT crawled_at, unnest({without_stop_words(regex_tokens())}) AS word FROM ontime) WHERE length(word) >= 2),
+f AS (SELECT word, min(day) AS first_day FROM t GROUP BY word)
+SELECT day, count(*) AS n_terms, count(*) FILTER (WHERE day = first_day) AS n_new_terms FROM t JOIN f USING (word)
+GROUP BY day"""
+
+_TS = "json_extract_string(line, '$.timestamp')"
+INGEST_JSON_CORPUS = f"""WITH v AS (
+  SELECT *, json_type(line, '$.id') AS id_t, json_type(line, '$.text') AS text_t FROM raw_feed
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND trim(line, ' \t\n\r') LIKE '{{%}}'),
+ok AS (SELECT * FROM v WHERE id_t IN ('BIGINT', 'UBIGINT') AND text_t = 'VARCHAR'),
+d AS (SELECT json_extract(line, '$.id')::BIGINT AS doc_id, arg_min(line_id, line_id) AS line_id FROM ok GROUP BY 1)
+SELECT d.doc_id,
+       CASE WHEN json_type(line, '$.url') = 'VARCHAR' THEN json_extract_string(line, '$.url') END AS url,
+       CASE WHEN json_type(line, '$.lang') = 'VARCHAR' THEN json_extract_string(line, '$.lang') END AS lang,
+       json_extract_string(line, '$.text') AS text,
+       CASE WHEN json_type(line, '$.timestamp') = 'VARCHAR' AND (
+              regexp_full_match({_TS}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
+              OR regexp_full_match({_TS}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}'))
+            THEN try_strptime(replace(replace({_TS}, 'T', ' '), 'Z', '') || '+00', '%Y-%m-%d %H:%M:%S%z') END
+         AS crawled_at,
+       d.line_id, shard, line_no
+FROM d JOIN ok USING (line_id)"""

@@ -59,44 +59,65 @@ def lsh_threshold_pairs(vectors: DataFrame, threshold: float, dim: int = 100, ba
 
 
 def default_lists(n: int) -> tuple[int, int]:
-    """Inverted lists and lists probed per query for ``n`` vectors."""
+    """Inverted lists and lists probed per query for ``n`` vectors (about sqrt(n) lists)."""
     n_lists = max(1, math.ceil(math.sqrt(n)))
-    n_probe = min(n_lists, max(8, math.ceil(2 * math.sqrt(n_lists))))
+    n_probe = min(n_lists, max(8, math.ceil(math.sqrt(n_lists))))
     return n_lists, n_probe
 
 
 def ivf_top_k(queries: DataFrame, candidates: DataFrame, n_lists: int | None = None, n_probe: int | None = None,
               seed: int = 11, cand_block_rows: int = 20000) -> DataFrame:
-    """Approximate top-k cosine neighbours for ``queries`` of one embedding model.
+    """Approximate top-k cosine neighbours, per embedding model.
 
-    ``queries``: ``(query_id, q_vector, k)``; ``candidates``: ``(doc_id, vector)``.
-    KMeans on the unit-length candidates gives ``n_lists`` centres; each
+    ``queries``: ``(model, query_id, q_vector, k)``; ``candidates``:
+    ``(model, doc_id, vector)``.  For each model, KMeans on the unit-length
+    candidates gives ``n_lists`` centres (default about sqrt(n)); each
     candidate is filed under its nearest centre and each query scans its
-    ``n_probe`` nearest lists.  Returns ``(query_id, doc_id, similarity, rank)``.
+    ``n_probe`` nearest lists.  All models are then searched in one tiled
+    pass.  Returns ``(model, query_id, doc_id, similarity, rank)``.
     """
-    ship_package(candidates.sparkSession)
-    unit = candidates.select("doc_id", "vector", scale_to_unit("vector", norm("vector")).alias("unit"))
-    if n_lists is None or n_probe is None:
-        d_lists, d_probe = default_lists(unit.count())
-        n_lists, n_probe = n_lists or d_lists, n_probe or d_probe
-    feats = unit.select("doc_id", "vector", array_to_vector("unit").alias("features"))
-    km = KMeans(k=n_lists, seed=seed, maxIter=20, tol=1e-4, featuresCol="features", predictionCol="list_id").fit(feats)
-    centres = np.stack([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()])
-    filed = km.transform(feats).select("doc_id", "vector", F.col("list_id").cast("int").alias("list_id"))
-    probe = min(n_probe, len(centres))
+    spark = candidates.sparkSession
+    ship_package(spark)
+    unit = candidates.select("model", "doc_id", "vector",
+                             array_to_vector(scale_to_unit("vector", norm("vector"))).alias("features")).persist()
+    sizes = {r["model"]: r["n"] for r in unit.groupBy("model").agg(F.count("*").alias("n")).collect()}
+    filed_parts, centres = [], {}
+    for model_name, n in sorted(sizes.items()):
+        d_lists, d_probe = default_lists(n)
+        lists = min(n_lists or d_lists, n)
+        part = unit.where(F.col("model") == model_name)
+        km = KMeans(k=lists, seed=seed, maxIter=10, tol=1e-4, initMode="random", featuresCol="features",
+                    predictionCol="list_id").fit(part)
+        centres[model_name] = (np.stack([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()]),
+                               min(n_probe or d_probe, len(km.clusterCenters())))
+        filed_parts.append(km.transform(part).select("model", "doc_id", "vector",
+                                                     F.col("list_id").cast("int").alias("list_id")))
+    if not filed_parts:
+        unit.unpersist()
+        return spark.createDataFrame([], "model string, query_id bigint, doc_id bigint, similarity double, rank int")
+    filed = filed_parts[0]
+    for p in filed_parts[1:]:
+        filed = filed.unionByName(p)
 
     @F.pandas_udf("array<int>")
-    def nearest_lists(v: pd.Series) -> pd.Series:
-        if len(v) == 0:
-            return pd.Series([], dtype=object)
-        m = _stack(v.values)
-        n = np.sqrt(np.einsum("ij,ij->i", m, m))
-        m = m / np.where(n == 0, 1.0, n)[:, None]
-        d = ((m[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        return pd.Series([row.astype(np.int32) for row in np.argsort(d, axis=1, kind="stable")[:, :probe]])
-
-    probed = queries.select("query_id", "q_vector", "k", F.explode(nearest_lists("q_vector")).alias("list_id"))
-    local = blocked_top_k(probed, filed, ("list_id",), cand_block_rows=cand_block_rows)
-    merged = top_k_by_similarity(local.select("query_id", "doc_id", "similarity"), 1 << 30, ("query_id",))
-    ks = queries.select("query_id", "k")
-    return merged.join(ks, "query_id").where(F.col("rank") <= F.col("k")).drop("k")
+    def nearest_lists(model: pd.Series, v: pd.Series) -> pd.Series:
+        out = []
+        for m_name, vec in zip(model, v):
+            if m_name not in centres:
+                out.append(np.zeros(0, dtype=np.int32))
+                continue
+            c, probe = centres[m_name]
+            x = np.asarray(vec, dtype=np.float64)
+            nx = np.sqrt(x @ x)
+            x = x / nx if nx > 0 else x
+            d = ((c - x[None, :]) ** 2).sum(axis=1)
+            out.append(np.argsort(d, kind="stable")[:probe].astype(np.int32))
+        return pd.Series(out)
+
+    probed = queries.select("model", "query_id", "q_vector", "k",
+                            F.explode(nearest_lists("model", "q_vector")).alias("list_id"))
+    local = blocked_top_k(probed, filed, ("model", "list_id"), cand_block_rows=cand_block_rows)
+    merged = top_k_by_similarity(local.select("model", "query_id", "doc_id", "similarity"), 1 << 30,
+                                 ("model", "query_id"))
+    ks = queries.select("model", "query_id", "k")
+    return merged.join(ks, ["model", "query_id"]).where(F.col("rank") <= F.col("k")).drop("k")

@@ -154,29 +154,28 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     schema = ", ".join([f"{c} {key_types[c]}" for c in g] + ["query_id bigint", "doc_id bigint", "similarity double"])
 
     def score(key, c_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = g + ["query_id", "doc_id", "similarity"]
-        if c_pdf.empty or q_pdf.empty:
-            return pd.DataFrame({c: [] for c in cols})
-        c_mat = _stack(c_pdf["vector"].values)
-        c_ids = c_pdf["doc_id"].to_numpy(dtype=np.int64)
         out_q, out_d, out_s = [], [], []
-        q_ids_all = q_pdf["query_id"].to_numpy(dtype=np.int64)
-        ks = q_pdf["k"].to_numpy(dtype=np.int64)
-        for start in range(0, len(q_pdf), chunk):
-            q_mat = _stack(q_pdf["q_vector"].values[start:start + chunk])
-            sims = _cosine_matrix(q_mat, c_mat)
-            for i in range(sims.shape[0]):
-                qid = q_ids_all[start + i]
-                row = np.where(c_ids == qid, -np.inf, sims[i])
-                best = _best_k(row, c_ids, int(ks[start + i]))
-                out_q.extend([qid] * len(best))
-                out_d.extend(c_ids[best].tolist())
-                out_s.extend(sims[i][best].tolist())
-        res = pd.DataFrame({"query_id": pd.array(out_q, dtype="int64"), "doc_id": pd.array(out_d, dtype="int64"),
-                            "similarity": np.asarray(out_s, dtype=np.float64)})
-        for j, c in enumerate(g):
-            res.insert(j, c, key[j])
-        return res[cols]
+        if not c_pdf.empty and not q_pdf.empty:
+            c_mat = _stack(c_pdf["vector"].values)
+            c_ids = c_pdf["doc_id"].to_numpy(dtype=np.int64)
+            q_ids_all = q_pdf["query_id"].to_numpy(dtype=np.int64)
+            ks = q_pdf["k"].to_numpy(dtype=np.int64)
+            for start in range(0, len(q_pdf), chunk):
+                q_mat = _stack(q_pdf["q_vector"].values[start:start + chunk])
+                sims = _cosine_matrix(q_mat, c_mat)
+                for i in range(sims.shape[0]):
+                    qid = q_ids_all[start + i]
+                    row = np.where(c_ids == qid, -np.inf, sims[i])
+                    best = _best_k(row, c_ids, int(ks[start + i]))
+                    out_q.append(np.full(len(best), qid, dtype=np.int64))
+                    out_d.append(c_ids[best])
+                    out_s.append(sims[i][best])
+        n = sum(len(x) for x in out_q)
+        data = {c: pd.Series([key[j]] * n, dtype=object) for j, c in enumerate(g)}
+        data["query_id"] = np.concatenate(out_q) if out_q else np.zeros(0, dtype=np.int64)
+        data["doc_id"] = np.concatenate(out_d) if out_d else np.zeros(0, dtype=np.int64)
+        data["similarity"] = np.concatenate(out_s) if out_s else np.zeros(0, dtype=np.float64)
+        return pd.DataFrame(data)
 
     keys = g + ["qblock", "cblock"]
     local = cand.groupBy(*keys).cogroup(qry.groupBy(*keys)).applyInPandas(score, schema)

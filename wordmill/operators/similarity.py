@@ -15,13 +15,15 @@ inverted list) is cut into more tiles instead of landing in one task.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.vectors import cosine, dot, norm
-from wordmill.session import ship_package
+from wordmill.session import materialize, ship_package
 
 
 # --- current vectors --------------------------------------------------------------
@@ -137,6 +139,9 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     """
     ship_package(candidates.sparkSession)
     g = list(group)
+    # both inputs feed a count and the tiles; write them once instead of computing them twice
+    candidates = materialize(candidates.select(*g, "doc_id", "vector"), "topk-candidates")
+    queries = materialize(queries.select(*g, "query_id", "q_vector", "k"), "topk-queries")
     nc = _block_counts(candidates, g, cand_block_rows, "n_cblocks")
     nq = _block_counts(queries, g, query_block_rows, "n_qblocks")
     tiles = nc.join(nq, g)
@@ -213,13 +218,20 @@ def blocked_threshold_pairs(vectors: DataFrame, threshold: float, group: tuple[s
     Python call.  A pair found in several groups is returned once per group.
     """
     ship_package(vectors.sparkSession)
-    if not group:
-        vectors = vectors.withColumn("scope", F.lit(0))
-        group = ("scope",)
     g = list(group)
-    counts = vectors.groupBy(*g).agg(F.count("*").alias("n")).where(F.col("n") >= 2).select(
-        *g, F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int").alias("n_blocks"))
-    tiled = vectors.join(counts, g).select(
+    # the input feeds a count and the tiles; write it once instead of computing it twice
+    vectors = materialize(vectors.select(*g, "doc_id", "vector"), "pair-input")
+    if not g:
+        n = vectors.count()
+        vectors = vectors.withColumn("scope", F.lit(0))
+        g = ["scope"]
+        counts_known = vectors.withColumn("n_blocks", F.lit(max(1, math.ceil(n / block_rows))))
+        base = counts_known if n >= 2 else counts_known.limit(0)
+    else:
+        counts = vectors.groupBy(*g).agg(F.count("*").alias("n")).where(F.col("n") >= 2).select(
+            *g, F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows))).cast("int").alias("n_blocks"))
+        base = vectors.join(counts, g)
+    tiled = base.select(
         *g, "doc_id", "vector",
         F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),

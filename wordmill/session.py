@@ -22,21 +22,21 @@ _RUN_ID = uuid.uuid4().hex[:12]
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session and registers it as the
-    SparkContext checkpoint folder when that is not yet done.  A local session
-    without the setting gets a fresh temporary folder; any other master
-    without it is an error, because a machine-local folder would not survive
-    the loss of an executor.
+    This is the SparkContext's checkpoint folder: Spark sets it from
+    ``spark.checkpoint.dir`` at start-up (adding a unique subfolder, which is
+    dropped here), and an application may point it elsewhere with
+    ``setCheckpointDir``.  A local session without either gets a fresh
+    temporary folder; any other master without it is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return posixpath.dirname(current.rstrip("/"))
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return posixpath.dirname(sc.getCheckpointDir().rstrip("/"))
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="wordmill-")
         sc.setCheckpointDir(folder)

@@ -55,28 +55,33 @@ def tfidf_flow(spark: SparkSession, docs: DataFrame, settings: FlowSettings, wri
                folder: str | None = None) -> tuple[DataFrame, DataFrame, PipelineModel]:
     """Fit one TF-IDF flow on ``docs`` and return ``(entries, statistics, model)``.
 
-    ``docs`` should be persisted by the caller when it is reused: the IDF fit
-    and the weighting are two passes over it.  With ``write`` the long-form
-    table and the statistics row go to the flow's folder, replacing an
-    earlier run's output, and are returned read back from there.
+    Tokens are computed once and kept for the three passes that need them:
+    the IDF fit, the weighting and the statistics.  The returned model holds
+    every stage (tokenizer, stop words, hashing, IDF), ready to save and to
+    apply to new documents.  With ``write`` the long-form table and the
+    statistics row go to the flow's folder, replacing an earlier run's
+    output, and are returned read back from there.
     """
-    model = tf.fit_tfidf(docs, settings.tokenizer, settings.num_features, settings.pattern)
-    featurized = model.transform(docs)
-    entries = tf.tfidf_entries(featurized)
-    stats = flow_statistics(featurized, settings.name, settings.num_features)
-    if write:
-        base = folder or settings.name
-        entries = write_table(entries, output_path(spark, base, "tfidf"))
-        stats = write_table(stats, output_path(spark, base, "stats"))
+    stages = tf.tfidf_stages(settings.tokenizer, settings.num_features, settings.pattern)
+    tokenizer, remover, hashing, idf = stages
+    prepared = hashing.transform(remover.transform(tokenizer.transform(docs)).drop("tokens")).persist()
+    try:
+        idf_fitted = idf.fit(prepared)
+        model = PipelineModel(stages=[tokenizer, remover, hashing, idf_fitted])
+        entries = tf.tfidf_entries(idf_fitted.transform(prepared))
+        stats = flow_statistics(prepared, settings.name, settings.num_features)
+        if write:
+            base = folder or settings.name
+            entries = write_table(entries, output_path(spark, base, "tfidf"))
+            stats = write_table(stats, output_path(spark, base, "stats"))
+    finally:
+        if write:
+            prepared.unpersist()
     return entries, stats, model
 
 
 def _run_flow(spark: SparkSession, data_dir: str, settings: FlowSettings) -> DataFrame:
-    docs = load_corpus(spark, data_dir).persist()
-    try:
-        entries, _, _ = tfidf_flow(spark, docs, settings)
-    finally:
-        docs.unpersist()
+    entries, _, _ = tfidf_flow(spark, load_corpus(spark, data_dir), settings)
     return entries
 
 

@@ -53,8 +53,8 @@ def _step(h: str, k: str) -> str:
     return f"((({r}) * 5 + 3864292196::UBIGINT) % {_M32}::UBIGINT)"
 
 
-def bucket_cte(name: str, words: str, n: int) -> str:
-    """CTE ``name(word, bucket)``: HashingTF's bucket of every word in ``words``."""
+def bucket_cte(name: str, words: str, n: int | str) -> str:
+    """CTE ``name(word, bucket, h)``: HashingTF's bucket of every word in ``words`` (and the signed hash)."""
     blk = ("('0x' || substr(hx, 8*k+7, 2) || substr(hx, 8*k+5, 2) || substr(hx, 8*k+3, 2) "
            "|| substr(hx, 8*k+1, 2))::UBIGINT")
     q = "(n // 4) * 8"
@@ -69,8 +69,9 @@ def bucket_cte(name: str, words: str, n: int) -> str:
 {name}_h2 AS (SELECT word, (xor(h, h >> 16) * 2246822507::UBIGINT) % {_M32}::UBIGINT AS h FROM {name}_h1),
 {name}_h3 AS (SELECT word, (xor(h, h >> 13) * 3266489909::UBIGINT) % {_M32}::UBIGINT AS h FROM {name}_h2),
 {name}_h4 AS (SELECT word, xor(h, h >> 16) AS h FROM {name}_h3),
-{name} AS (SELECT word, (((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END) % {n}) + {n}) % {n}
-           AS bucket FROM {name}_h4)"""
+{name}_s AS (SELECT word, CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END AS h
+           FROM {name}_h4),
+{name} AS (SELECT word, ((h % {n}) + {n}) % {n} AS bucket, h FROM {name}_s)"""
 
 
 def _tfidf(filtered: str, n: int) -> str:
@@ -353,3 +354,18 @@ SELECT d.doc_id,
          AS crawled_at,
        d.line_id, shard, line_no
 FROM d JOIN ok USING (line_id)"""
+
+RUN_CONFIGURED_TFIDF = f"""WITH {CORPUS},
+cfg AS (SELECT * FROM run_configs WHERE vectorizer = 'hashing_tfidf'),
+t AS (SELECT c.config_id, c.num_features, d.doc_id, unnest(list_filter(
+        CASE WHEN c.tokenizer = 'regex'
+             THEN list_filter(regexp_split_to_array(lower(d.text), c.split_pattern), lambda x: x <> '')
+             ELSE {whitespace_tokens('d.text')} END, lambda x: NOT list_contains({_STOP}, x))) AS word
+      FROM cfg c, corpus d),
+w AS (SELECT DISTINCT word FROM t), {bucket_cte('bk', 'w', 1)},
+tf AS (SELECT config_id, doc_id, (((h % num_features) + num_features) % num_features)::INT AS bucket,
+              count(*)::DOUBLE AS tf FROM t JOIN bk USING (word) GROUP BY ALL),
+n AS (SELECT count(*) AS n_docs FROM corpus),
+df AS (SELECT config_id, bucket, count(*) AS df FROM tf GROUP BY ALL)
+SELECT config_id, doc_id, bucket, tf, tf * ln((n_docs + 1.0) / (df + 1.0)) AS weight
+FROM tf JOIN df USING (config_id, bucket), n"""

@@ -203,7 +203,8 @@ def top_terms_overall(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
 
 
 def top_terms_by_host(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    docs = _corpus(spark, data_dir, ("doc_id", "host", "text")).where(F.col("host").isNotNull())
+    # copies of a document are identical, so the host filter can run before de-duplication and reach the scan
+    docs = corpus(_web_docs(spark, data_dir).where(F.col("host").isNotNull()), ("doc_id", "host", "text"))
     terms = tok.explode_terms(filtered_tokens(docs.withColumn("host", normalize_host("host"))), keep=("host",))
     counts = tok.filter_terms(terms).groupBy("host", "word").agg(F.count("*").alias("occurrences"))
     return voc.top_terms(counts, k, ("host",)).select("host", "rank", "word", "occurrences")

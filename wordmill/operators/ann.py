@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.vectors import norm, scale_to_unit
-from wordmill.session import ship_package
+from wordmill.session import materialize, ship_package
 from wordmill.operators.similarity import _stack, blocked_threshold_pairs, blocked_top_k, top_k_by_similarity
 
 
@@ -44,14 +44,36 @@ def simhash_band_keys(vector: str | Column, dim: int, bands: int = 16, bits: int
     return keys(F.col(vector) if isinstance(vector, str) else vector)
 
 
-def lsh_threshold_pairs(vectors: DataFrame, threshold: float, dim: int = 100, bands: int = 16, bits: int = 10,
-                        seed: int = 7, block_rows: int = 20000) -> DataFrame:
+def band_layout(n: int, threshold: float, recall: float = 0.99, bucket_rows: int = 1000,
+                min_bits: int = 10, max_bits: int = 30) -> tuple[int, int]:
+    """``(bands, bits)`` so buckets hold about ``bucket_rows`` vectors and pairs at the threshold are found.
+
+    With ``bits`` hyperplanes per band a pair at angle theta shares a band key
+    with probability p = (1 - theta/pi) ** bits; ``bands`` is chosen so that
+    1 - (1 - p) ** bands >= ``recall`` for a pair exactly at the threshold
+    (closer pairs are found more often).
+    """
+    bits = min(max_bits, max(min_bits, math.ceil(math.log2(max(n, 1) / bucket_rows)) if n > bucket_rows else min_bits))
+    p_bit = 1.0 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    p_band = p_bit ** bits
+    bands = max(1, math.ceil(math.log(1.0 - recall) / math.log(1.0 - p_band)))
+    return bands, bits
+
+
+def lsh_threshold_pairs(vectors: DataFrame, threshold: float, dim: int = 100, bands: int | None = None,
+                        bits: int | None = None, seed: int = 7, block_rows: int = 20000) -> DataFrame:
     """Pairs ``doc_a < doc_b`` with cosine >= ``threshold`` among vectors sharing a band key.
 
     Zero vectors are left out.  A pair found in several bands is kept once.
+    Without ``bands`` and ``bits`` the layout follows the number of vectors
+    (see ``band_layout``), so buckets stay small as the collection grows.
     """
     ship_package(vectors.sparkSession)
     nonzero = vectors.where(norm("vector") > 0)
+    if bands is None or bits is None:
+        nonzero = materialize(nonzero, "lsh-input")
+        d_bands, d_bits = band_layout(nonzero.count(), threshold)
+        bands, bits = bands or d_bands, bits or d_bits
     banded = nonzero.select("doc_id", "vector", F.posexplode(simhash_band_keys("vector", dim, bands, bits, seed))
                             .alias("band", "band_key"))
     pairs = blocked_threshold_pairs(banded, threshold, ("band", "band_key"), block_rows)

@@ -10,7 +10,7 @@ from wordmill.functions.time import hours_between_exceeds, utc_day
 from wordmill.functions.text import filtered_tokens, normalize_host, normalize_lang, snippet, tokenize
 from wordmill.operators import tokens as tok
 from wordmill.operators import vocabulary as voc
-from wordmill.sources.tables import corpus, documents, read_table
+from wordmill.sources.tables import corpus, distinct_terms_source, documents, per_document, read_table
 
 
 def _web_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,13 @@ def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_snippet(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 100 code points of every document followed by '...'."""
-    return _corpus(spark, data_dir).select("doc_id", snippet("text").alias("snippet"))
+    return per_document(_web_docs(spark, data_dir), [snippet("text").alias("snippet")])
 
 
 def random_label(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable fair 0/1 label per document from md5 of '<seed>:<doc_id>'."""
-    return _corpus(spark, data_dir, ("doc_id",)).select("doc_id", random_label_column("doc_id", seed).alias("label"))
+    return per_document(_web_docs(spark, data_dir), []).select(
+        "doc_id", random_label_column("doc_id", seed).alias("label"))
 
 
 def limit_corpus(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
@@ -56,7 +57,7 @@ def index_rows(spark: SparkSession, data_dir: str, ranges: int = 64) -> DataFram
     The per-range counts form a table of ``ranges`` rows, so its broadcast is
     bounded by the parameter, not by the data.
     """
-    docs = _corpus(spark, data_dir, ("doc_id",)).select("doc_id")
+    docs = per_document(_web_docs(spark, data_dir), [])
     bounds = docs.repartitionByRange(ranges, "doc_id").withColumn("range_id", F.spark_partition_id())
     counts = bounds.groupBy("range_id").agg(F.count("*").alias("n"))
     offsets = counts.select(
@@ -75,7 +76,7 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     Groups by the SHA-256 digest of the text instead of the text itself, so
     the grouping shuffle and the join back carry fixed-size keys only.
     """
-    docs = _corpus(spark, data_dir).select("doc_id", F.sha2("text", 256).alias("digest"))
+    docs = per_document(_web_docs(spark, data_dir), [F.sha2("text", 256).alias("digest")])
     groups = docs.groupBy("digest").agg(
         F.min("doc_id").alias("group_id"), F.count("*").alias("group_size")
     ).where(F.col("group_size") >= 2)
@@ -84,24 +85,27 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_crawl_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC crawl day and language: documents, late arrivals (> 48 h) and null texts."""
-    docs = documents(_web_docs(spark, data_dir), ("doc_id", "lang", "text", "crawled_at", "ingested_at"))
+    docs = per_document(_web_docs(spark, data_dir), [
+        "lang", "crawled_at", "ingested_at", F.col("text").isNull().alias("no_text")], with_text_only=False)
     late = hours_between_exceeds("ingested_at", "crawled_at", 48)
     return docs.groupBy(utc_day("crawled_at").alias("day"), normalize_lang("lang").alias("lang"),
     ).agg(
         F.count("*").alias("n_docs"),
         F.count(F.when(late, 1)).alias("n_late"),
-        F.count(F.when(F.col("text").isNull(), 1)).alias("n_null_text"),
+        F.count(F.when(F.col("no_text"), 1)).alias("n_null_text"),
     )
 
 
 def host_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised host (null is its own group): documents, null texts, regex tokens."""
-    docs = documents(_web_docs(spark, data_dir), ("doc_id", "host", "text"))
-    toks = tokenize(docs.withColumn("body", F.coalesce("text", F.lit(""))), "regex", input_col="body")
-    out = toks.groupBy(normalize_host("host").alias("host")).agg(
+    rows = tokenize(_web_docs(spark, data_dir).withColumn("body", F.coalesce("text", F.lit(""))), "regex",
+                    input_col="body")
+    docs = per_document(rows, ["host", F.col("text").isNull().alias("no_text"),
+                               F.size("tokens").alias("n")], with_text_only=False)
+    out = docs.groupBy(normalize_host("host").alias("host")).agg(
         F.count("*").alias("n_docs"),
-        F.count(F.when(F.col("text").isNull(), 1)).alias("n_null_text"),
-        F.sum(F.size("tokens")).cast("bigint").alias("n_tokens"),
+        F.count(F.when(F.col("no_text"), 1)).alias("n_null_text"),
+        F.sum("n").cast("bigint").alias("n_tokens"),
     )
     with_text = F.col("n_docs") - F.col("n_null_text")
     return out.withColumn("avg_tokens", F.when(with_text > 0, F.col("n_tokens") / with_text))
@@ -126,7 +130,9 @@ def explode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tok.document_token_counts(filtered_tokens(_corpus(spark, data_dir), keep_tokens=True))
+    rows = filtered_tokens(_web_docs(spark, data_dir).where(F.col("text").isNotNull()), keep_tokens=True)
+    counts = tok.document_token_counts(rows)
+    return counts.dropDuplicates(["doc_id"])
 
 
 def custom_stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,12 +146,19 @@ def custom_stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remaining token occurrences and exact vocabulary for regex and whitespace tokens."""
-    docs = _corpus(spark, data_dir)
-    rows = [
-        voc.vocabulary_size(tok.explode_terms(filtered_tokens(docs, kind))).select(F.lit(kind).alias("tokenizer"), "*")
-        for kind in ("regex", "whitespace")
-    ]
-    return rows[0].unionByName(rows[1])
+    web = _web_docs(spark, data_dir)
+    parts = []
+    for kind in ("regex", "whitespace"):
+        prepared = filtered_tokens(distinct_terms_source(web), kind)
+        # occurrences need one row per document; the vocabulary, a set, does not
+        sizes = prepared.select("doc_id", F.size("filtered_tokens").cast("bigint").alias("n")).dropDuplicates(
+            ["doc_id"]).select("n", F.lit(None).cast("string").alias("word"))
+        words = voc.vocabulary(tok.explode_terms(prepared)).select(F.lit(None).cast("bigint").alias("n"), "word")
+        parts.append(sizes.unionByName(words).agg(
+            F.sum("n").alias("n_tokens"), F.count("word").alias("vocab_size")).select(
+            F.lit(kind).alias("tokenizer"), F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
+            "vocab_size"))
+    return parts[0].unionByName(parts[1])
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -169,14 +182,15 @@ def approx_distinct_terms_by_host(spark: SparkSession, data_dir: str, rsd: float
 
 def approx_token_count_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles of document length in regex tokens (rank error 1/accuracy)."""
-    sizes = tokenize(_corpus(spark, data_dir), "regex").select(F.size("tokens").cast("bigint").alias("n"))
+    rows = tokenize(_web_docs(spark, data_dir).where(F.col("text").isNotNull()), "regex")
+    sizes = rows.select("doc_id", F.size("tokens").cast("bigint").alias("n")).dropDuplicates(["doc_id"])
     qs = [0.5, 0.9, 0.99]
     agg = sizes.agg(F.percentile_approx("n", qs, accuracy).alias("v"))
     return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value"))))
 
 
 def hash_collision_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _corpus(spark, data_dir)
+    docs = distinct_terms_source(_web_docs(spark, data_dir))
     rows = []
     for kind, widths in (("regex", (20000, 1000)), ("whitespace", (20000,))):
         vocab = voc.vocabulary(tok.explode_terms(filtered_tokens(docs, kind)))
@@ -189,7 +203,8 @@ def hash_collision_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str, num_features: int = 20000) -> DataFrame:
-    words = _terms(spark, data_dir).select("word").distinct()
+    docs = distinct_terms_source(_web_docs(spark, data_dir))
+    words = tok.explode_terms(filtered_tokens(docs)).select("word").distinct()
     return voc.bucket_collisions(words, num_features).select("bucket", "n_terms", "terms")
 
 
@@ -211,10 +226,11 @@ def top_terms_by_host(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _corpus(spark, data_dir, ("doc_id", "lang", "text")).withColumn("lang", normalize_lang("lang"))
-    prepared = filtered_tokens(docs)
-    per_lang = prepared.groupBy("lang").agg(
-        F.count("*").alias("n_docs"), F.sum(F.size("filtered_tokens")).cast("bigint").alias("n_tokens"))
+    rows = distinct_terms_source(_web_docs(spark, data_dir)).withColumn("lang", normalize_lang("lang"))
+    prepared = filtered_tokens(rows)
+    per_doc = prepared.select("doc_id", "lang", F.size("filtered_tokens").alias("n")).dropDuplicates(["doc_id"])
+    per_lang = per_doc.groupBy("lang").agg(F.count("*").alias("n_docs"), F.sum("n").cast("bigint").alias("n_tokens"))
+    # a document's copies share its language, so the per-language vocabulary needs no de-duplication
     vocab = tok.explode_terms(prepared, keep=("lang",)).where(F.length("word") >= 2).groupBy("lang").agg(
         F.count_distinct("word").alias("vocab_size"))
     return per_lang.join(vocab, "lang", "left").select(
@@ -222,10 +238,11 @@ def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stopword_ratio_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _corpus(spark, data_dir, ("doc_id", "lang", "text")).withColumn("lang", normalize_lang("lang"))
-    prepared = filtered_tokens(docs, keep_tokens=True)
-    out = prepared.groupBy("lang").agg(
-        F.sum(F.size("tokens")).cast("bigint").alias("n_tokens"),
-        F.sum(F.size("tokens") - F.size("filtered_tokens")).cast("bigint").alias("n_stop"),
+    prepared = filtered_tokens(_web_docs(spark, data_dir).where(F.col("text").isNotNull()), keep_tokens=True)
+    docs = prepared.select("doc_id", normalize_lang("lang").alias("lang"), F.size("tokens").alias("n"),
+                           F.size("filtered_tokens").alias("nf")).dropDuplicates(["doc_id"])
+    out = docs.groupBy("lang").agg(
+        F.sum("n").cast("bigint").alias("n_tokens"),
+        F.sum(F.col("n") - F.col("nf")).cast("bigint").alias("n_stop"),
     )
     return out.withColumn("stop_ratio", F.when(F.col("n_tokens") > 0, F.col("n_stop") / F.col("n_tokens")))

@@ -32,6 +32,27 @@ def corpus(web_docs: DataFrame, columns: tuple[str, ...] = ("doc_id", "text")) -
     )
 
 
+def per_document(rows: DataFrame, facts: list, with_text_only: bool = True) -> DataFrame:
+    """One row per ``doc_id`` of small facts computed from each crawled row.
+
+    Copies of a document are identical, so a fact computed from any copy is
+    the document's fact.  Computing the facts before de-duplicating means the
+    shuffle carries a few numbers or short strings per row instead of the
+    whole text.  ``facts`` are column expressions over the crawled row.
+    """
+    base = rows.where(F.col("text").isNotNull()) if with_text_only else rows
+    return base.select("doc_id", *facts).dropDuplicates(["doc_id"])
+
+
+def distinct_terms_source(rows: DataFrame) -> DataFrame:
+    """Crawled rows with text, for results that are sets of terms.
+
+    Replays can add no new term, so set-valued results (vocabularies, bucket
+    collisions) skip the de-duplicating shuffle altogether.
+    """
+    return rows.where(F.col("text").isNotNull())
+
+
 def documents(web_docs: DataFrame, columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """One row per ``doc_id``, null texts included (for crawl bookkeeping)."""
     cols = list(dict.fromkeys(["doc_id", *columns]))

@@ -125,3 +125,25 @@ def test_random_label_is_md5_based_and_fair(spark):
     assert 0.45 < share < 0.55
     again = labels.repartition(7).collect()
     assert sorted(again) == sorted(labels.collect())
+
+
+def test_fit_transform_generic_stages(spark):
+    from wordmill.functions.text import regex_tokenizer, stop_words_remover
+    from wordmill.operators.pipeline import fit_transform
+    from pyspark.ml.feature import IDF, HashingTF
+    docs = spark.createDataFrame([(0, "Spark data, spark!"), (1, "The fast data")], "doc_id bigint, text string")
+    model, out = fit_transform(docs, [regex_tokenizer(), stop_words_remover(),
+                                      HashingTF(inputCol="filtered_tokens", outputCol="raw_features", numFeatures=20000),
+                                      IDF(inputCol="raw_features", outputCol="features")])
+    rows = {(r["doc_id"], r["bucket"]): r["tf"] for r in tf.tfidf_entries(out).collect()}
+    assert rows == {(0, 1695): 1.0, (0, 3286): 2.0, (1, 1695): 1.0, (1, 19263): 1.0}
+    assert len(model.stages) == 4
+
+
+def test_limited_run_changes_statistics(spark, sf0001):
+    from wordmill.plans.analysis_jobs import run_text_analysis
+    full = {r["flow"]: r for r in run_text_analysis(spark, sf0001).collect()}
+    capped = {r["flow"]: r for r in run_text_analysis(spark, sf0001, limit=10).collect()}
+    assert capped["basic"]["n_docs"] == 10
+    assert capped["basic"]["vocab_size"] < full["basic"]["vocab_size"]
+    assert capped["embedding"]["num_features"] is None

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from wordmill.functions.vectors import norm, scale_to_unit
 from wordmill.operators import similarity as sim

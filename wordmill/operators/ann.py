@@ -80,9 +80,14 @@ def lsh_threshold_pairs(vectors: DataFrame, threshold: float, dim: int = 100, ba
     return pairs.groupBy("doc_a", "doc_b").agg(F.max("similarity").alias("similarity"))
 
 
-def default_lists(n: int) -> tuple[int, int]:
-    """Inverted lists and lists probed per query for ``n`` vectors (about sqrt(n) lists)."""
-    n_lists = max(1, math.ceil(math.sqrt(n)))
+def default_lists(n: int, max_lists: int = 4096) -> tuple[int, int]:
+    """Inverted lists and lists probed per query for ``n`` vectors.
+
+    About sqrt(n) lists, at most ``max_lists``: every KMeans iteration costs
+    n x lists x width, so very large collections get longer lists (which the
+    tiled scoring cuts into bounded blocks) rather than more centres.
+    """
+    n_lists = max(1, min(max_lists, math.ceil(math.sqrt(n))))
     n_probe = min(n_lists, max(8, math.ceil(math.sqrt(n_lists))))
     return n_lists, n_probe
 

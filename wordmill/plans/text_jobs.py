@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wordmill.functions.hashing import with_term_bucket
 from wordmill.functions.labels import random_label_column
 from wordmill.functions.time import hours_between_exceeds, utc_day
 from wordmill.functions.text import filtered_tokens, normalize_host, normalize_lang, snippet, tokenize
@@ -114,22 +115,31 @@ def host_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- tokens -------------------------------------------------------------------
 
 def tokenize_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case tokens split at whitespace runs and nine punctuation marks, per document."""
     return tokenize(_corpus(spark, data_dir), "regex").select("doc_id", "tokens")
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case tokens split at each single whitespace character, punctuation attached, per document."""
     return tokenize(_corpus(spark, data_dir), "whitespace").select("doc_id", "tokens")
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regex tokens of each document without the default English stop words, in order with repeats."""
     return filtered_tokens(_corpus(spark, data_dir)).select("doc_id", "filtered_tokens")
 
 
 def explode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The term relation: one row per remaining token occurrence with its 0-based position."""
     return _terms(spark, data_dir).select("doc_id", F.col("pos").cast("int").alias("pos"), "word")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens, tokens left after stop words and distinct tokens left, per document.
+
+    The counts are computed on every crawled row and only they are
+    de-duplicated, so no text crosses the network.
+    """
     rows = filtered_tokens(_web_docs(spark, data_dir).where(F.col("text").isNotNull()), keep_tokens=True)
     counts = tok.document_token_counts(rows)
     return counts.dropDuplicates(["doc_id"])
@@ -173,6 +183,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 
 def approx_distinct_terms_by_host(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct terms each host uses (relative standard deviation ``rsd``)."""
     docs = _web_docs(spark, data_dir).select("doc_id", "host", "text").where(
         F.col("text").isNotNull() & F.col("host").isNotNull())
     terms = tok.explode_terms(filtered_tokens(docs.withColumn("host", normalize_host("host"))), keep=("doc_id", "host"))
@@ -190,34 +201,52 @@ def approx_token_count_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
 
 def hash_collision_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary size against hash width, and the buckets the vocabulary uses.
+
+    Rows for (regex, 20000), (regex, 1000) and (whitespace, 20000).  Each
+    vocabulary is computed once (without de-duplicating documents: replays add
+    no term) and hashed at all its widths in the same pass.
+    """
     docs = distinct_terms_source(_web_docs(spark, data_dir))
-    rows = []
+    parts = []
     for kind, widths in (("regex", (20000, 1000)), ("whitespace", (20000,))):
         vocab = voc.vocabulary(tok.explode_terms(filtered_tokens(docs, kind)))
-        for width in widths:
-            rows.append(voc.hash_collision_check(vocab, width).select(F.lit(kind).alias("tokenizer"), "*"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("tokenizer", "num_features", "vocab_size", "collisions_expected", "used_buckets")
+        for w in widths:
+            vocab = with_term_bucket(vocab, "word", w, f"b{w}")
+        stats = vocab.agg(F.count("*").alias("vocab_size"),
+                          *[F.count_distinct(f"b{w}").alias(f"u{w}") for w in widths])
+        # one output row per width from the single aggregate row
+        rows = F.array(*[F.struct(F.lit(w).cast("int").alias("num_features"), F.col(f"u{w}").alias("used_buckets"))
+                         for w in widths])
+        parts.append(stats.select("vocab_size", F.inline(rows)).select(
+            F.lit(kind).alias("tokenizer"), "num_features", "vocab_size",
+            (F.col("num_features") < F.col("vocab_size")).alias("collisions_expected"), "used_buckets"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str, num_features: int = 20000) -> DataFrame:
+    """Hash buckets that two or more distinct terms share, with the terms in code-point order."""
     docs = distinct_terms_source(_web_docs(spark, data_dir))
     words = tok.explode_terms(filtered_tokens(docs)).select("word").distinct()
     return voc.bucket_collisions(words, num_features).select("bucket", "n_terms", "terms")
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term: documents containing it and total occurrences."""
     return voc.term_document_frequency(_terms(spark, data_dir)).select("word", "doc_freq", "occurrences")
 
 
 def top_terms_overall(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent terms (>= 2 code points), ties by word, with document frequency."""
     stats = voc.term_document_frequency(tok.filter_terms(_terms(spark, data_dir)))
     return voc.top_terms(stats, k).select("rank", "word", "occurrences", "doc_freq")
 
 
 def top_terms_by_host(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent terms of each normalised site host."""
     # copies of a document are identical, so the host filter can run before de-duplication and reach the scan
     docs = corpus(_web_docs(spark, data_dir).where(F.col("host").isNotNull()), ("doc_id", "host", "text"))
     terms = tok.explode_terms(filtered_tokens(docs.withColumn("host", normalize_host("host"))), keep=("host",))
@@ -226,6 +255,7 @@ def top_terms_by_host(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, remaining token occurrences and vocabulary per normalised language."""
     rows = distinct_terms_source(_web_docs(spark, data_dir)).withColumn("lang", normalize_lang("lang"))
     prepared = filtered_tokens(rows)
     per_doc = prepared.select("doc_id", "lang", F.size("filtered_tokens").alias("n")).dropDuplicates(["doc_id"])
@@ -238,6 +268,7 @@ def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stopword_ratio_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of regex tokens that the English stop-word list removes, per normalised language."""
     prepared = filtered_tokens(_web_docs(spark, data_dir).where(F.col("text").isNotNull()), keep_tokens=True)
     docs = prepared.select("doc_id", normalize_lang("lang").alias("lang"), F.size("tokens").alias("n"),
                            F.size("filtered_tokens").alias("nf")).dropDuplicates(["doc_id"])

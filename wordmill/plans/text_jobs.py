@@ -46,20 +46,31 @@ def random_label(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
 
 
 def limit_corpus(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """The ``n`` documents with the smallest doc_id (a distributed top-n, not a scan order)."""
-    return _corpus(spark, data_dir).orderBy("doc_id").limit(n)
+    """The ``n`` documents with the smallest doc_id (all when fewer), whatever the row order.
+
+    The ``n`` ids are chosen from ids alone (a distributed top-n), and only
+    their rows are fetched through a broadcast of at most ``n`` ids, so no
+    other text is shuffled.
+    """
+    web = _web_docs(spark, data_dir).where(F.col("text").isNotNull())
+    ids = web.select("doc_id").distinct().orderBy("doc_id").limit(n)
+    rows = web.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
+    return rows.dropDuplicates(["doc_id"])
 
 
-def index_rows(spark: SparkSession, data_dir: str, ranges: int = 64) -> DataFrame:
+def index_rows(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
     """Number documents 0..D-1 in doc_id order without a single-task window.
 
-    Documents are range-partitioned by doc_id; each range is numbered with a
-    partitioned ``row_number`` and shifted by the count of all lower ranges.
-    The per-range counts form a table of ``ranges`` rows, so its broadcast is
-    bounded by the parameter, not by the data.
+    Document ids are range-partitioned (``ranges`` defaults to the session's
+    shuffle partitions, which grow with the data) and de-duplicated inside
+    their range; each range is numbered with a partitioned ``row_number`` and
+    shifted by the count of all lower ranges.  The per-range counts form a
+    table of ``ranges`` rows, so its broadcast is bounded by the parameter.
     """
-    docs = per_document(_web_docs(spark, data_dir), [])
-    bounds = docs.repartitionByRange(ranges, "doc_id").withColumn("range_id", F.spark_partition_id())
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = _web_docs(spark, data_dir).where(F.col("text").isNotNull()).select("doc_id")
+    bounds = (ids.repartitionByRange(ranges, "doc_id").dropDuplicates(["doc_id"])
+              .withColumn("range_id", F.spark_partition_id()))
     counts = bounds.groupBy("range_id").agg(F.count("*").alias("n"))
     offsets = counts.select(
         "range_id",

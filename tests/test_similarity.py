@@ -115,3 +115,14 @@ def test_connected_components_match_union_find(spark):
         comps.setdefault(find(x), []).append(x)
     want = {x: min(members) for members in comps.values() for x in members}
     assert got == want
+
+
+def test_number_rows_is_gap_free_in_key_order(spark):
+    from wordmill.operators.numbering import number_rows
+    rng = np.random.default_rng(9)
+    keys = rng.choice(10_000_000, size=20000, replace=False).tolist()  # large enough that ranges are sampled
+    df = spark.createDataFrame([(int(k),) for k in keys], "key bigint").repartition(7)
+    want = {k: i for i, k in enumerate(sorted(keys))}
+    for ranges in (1, 3, 16):
+        got = {r["key"]: r["row_index"] for r in number_rows(df, "key", ranges).collect()}
+        assert got == want

@@ -142,20 +142,32 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     # both inputs feed a count and the tiles; write them once instead of computing them twice
     candidates = materialize(candidates.select(*g, "doc_id", "vector"), "topk-candidates")
     queries = materialize(queries.select(*g, "query_id", "q_vector", "k"), "topk-queries")
-    nc = _block_counts(candidates, g, cand_block_rows, "n_cblocks")
-    nq = _block_counts(queries, g, query_block_rows, "n_qblocks")
-    tiles = nc.join(nq, g)
-    cand = candidates.join(tiles, g).select(
+    if not g:
+        # one group: tile counts are two numbers
+        n_c = max(1, math.ceil(candidates.count() / cand_block_rows))
+        n_q = max(1, math.ceil(queries.count() / query_block_rows))
+        candidates = candidates.withColumn("scope", F.lit(0))
+        queries = queries.withColumn("scope", F.lit(0))
+        g = ["scope"]
+        c_tiled = candidates.withColumn("n_cblocks", F.lit(n_c)).withColumn("n_qblocks", F.lit(n_q))
+        q_tiled = queries.withColumn("n_cblocks", F.lit(n_c)).withColumn("n_qblocks", F.lit(n_q))
+    else:
+        nc = _block_counts(candidates, g, cand_block_rows, "n_cblocks")
+        nq = _block_counts(queries, g, query_block_rows, "n_qblocks")
+        tiles = nc.join(nq, g)
+        c_tiled = candidates.join(tiles, g)
+        q_tiled = queries.join(tiles, g)
+    cand = c_tiled.select(
         *g, "doc_id", "vector",
         F.pmod(F.xxhash64("doc_id"), F.col("n_cblocks")).cast("int").alias("cblock"),
         F.explode(F.sequence(F.lit(0), F.col("n_qblocks") - 1)).alias("qblock"),
     )
-    qry = queries.join(tiles, g).select(
+    qry = q_tiled.select(
         *g, "query_id", "q_vector", "k",
         F.pmod(F.xxhash64("query_id"), F.col("n_qblocks")).cast("int").alias("qblock"),
         F.explode(F.sequence(F.lit(0), F.col("n_cblocks") - 1)).alias("cblock"),
     )
-    key_types = {f.name: f.dataType.simpleString() for f in candidates.schema.fields if f.name in g}
+    key_types = {f.name: f.dataType.simpleString() for f in cand.schema.fields if f.name in g}
     schema = ", ".join([f"{c} {key_types[c]}" for c in g] + ["query_id bigint", "doc_id bigint", "similarity double"])
 
     def score(key, c_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
@@ -186,7 +198,8 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     local = cand.groupBy(*keys).cogroup(qry.groupBy(*keys)).applyInPandas(score, schema)
     ks = queries.select(*g, "query_id", "k")
     merged = top_k_by_similarity(local, 1 << 30, tuple(g + ["query_id"]))
-    return merged.join(ks, g + ["query_id"]).where(F.col("rank") <= F.col("k")).drop("k")
+    out = merged.join(ks, g + ["query_id"]).where(F.col("rank") <= F.col("k")).drop("k")
+    return out.drop("scope") if group == () else out
 
 
 def _pairs_in_tile(a_ids, a_mat, b_ids, b_mat, same: bool, threshold: float) -> pd.DataFrame | None:

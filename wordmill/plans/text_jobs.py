@@ -10,6 +10,7 @@ from wordmill.functions.labels import random_label_column
 from wordmill.functions.time import hours_between_exceeds, utc_day
 from wordmill.functions.text import filtered_tokens, normalize_host, normalize_lang, snippet, tokenize
 from wordmill.operators import tokens as tok
+from wordmill.operators.numbering import number_rows
 from wordmill.operators import vocabulary as voc
 from wordmill.sources.tables import corpus, distinct_terms_source, documents, per_document, read_table
 
@@ -61,25 +62,13 @@ def limit_corpus(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame
 def index_rows(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
     """Number documents 0..D-1 in doc_id order without a single-task window.
 
-    Document ids are range-partitioned (``ranges`` defaults to the session's
-    shuffle partitions, which grow with the data) and de-duplicated inside
-    their range; each range is numbered with a partitioned ``row_number`` and
-    shifted by the count of all lower ranges.  The per-range counts form a
-    table of ``ranges`` rows, so its broadcast is bounded by the parameter.
+    Ids are range-partitioned and de-duplicated inside their range (one
+    shuffle), then numbered by ``number_rows``.
     """
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = _web_docs(spark, data_dir).where(F.col("text").isNotNull()).select("doc_id")
-    bounds = (ids.repartitionByRange(ranges, "doc_id").dropDuplicates(["doc_id"])
-              .withColumn("range_id", F.spark_partition_id()))
-    counts = bounds.groupBy("range_id").agg(F.count("*").alias("n"))
-    offsets = counts.select(
-        "range_id",
-        (F.sum("n").over(Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
-    ).fillna(0, ["offset"])
-    numbered = bounds.withColumn("local", F.row_number().over(Window.partitionBy("range_id").orderBy("doc_id")))
-    return numbered.join(F.broadcast(offsets), "range_id").select(
-        "doc_id", (F.col("offset") + F.col("local") - 1).cast("bigint").alias("row_index")
-    )
+    unique_ids = ids.repartitionByRange(ranges, "doc_id").dropDuplicates(["doc_id"])
+    return number_rows(unique_ids, "doc_id", ranges).select("doc_id", "row_index")
 
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

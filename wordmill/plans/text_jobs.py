@@ -62,13 +62,11 @@ def limit_corpus(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame
 def index_rows(spark: SparkSession, data_dir: str, ranges: int | None = None) -> DataFrame:
     """Number documents 0..D-1 in doc_id order without a single-task window.
 
-    Ids are range-partitioned and de-duplicated inside their range (one
-    shuffle), then numbered by ``number_rows``.
+    Ids are range-partitioned, de-duplicated inside their range and numbered
+    by ``number_rows``; the ids are the only column shuffled.
     """
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = _web_docs(spark, data_dir).where(F.col("text").isNotNull()).select("doc_id")
-    unique_ids = ids.repartitionByRange(ranges, "doc_id").dropDuplicates(["doc_id"])
-    return number_rows(unique_ids, "doc_id", ranges).select("doc_id", "row_index")
+    return number_rows(ids, "doc_id", ranges, distinct_keys=True).select("doc_id", "row_index")
 
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,33 @@ def test_merge_into_counts_versions(spark):
     merge_into(spark, p, rows, lambda d: d.groupBy("k").agg(F.max("v").alias("v")))
     out = merge_into(spark, p, rows, lambda d: d.groupBy("k").agg(F.max("v").alias("v")))
     assert out.collect() == read_current(spark, p).collect()
+
+
+def test_scan_agrees_with_strict_json_reader(spark, sf001):
+    import json
+    got = {r["line_id"]: (r["id"], r["text"], r["corrupt"]) for r in feed_jobs.scan_json_corpus(spark, sf001).collect()}
+    lines = spark.read.parquet(f"{sf001}/raw_feed.parquet").select("line_id", "line").collect()
+    checked = 0
+    for r in lines:
+        line = r["line"]
+        if line.strip() == "":
+            assert r["line_id"] not in got
+            continue
+        if line.lstrip().startswith("{'"):
+            continue  # single quotes are accepted by the scan but not by the strict reader
+        try:
+            v = json.loads(line)
+        except ValueError:
+            assert got[r["line_id"]] == (None, None, True)
+            continue
+        if not isinstance(v, dict):
+            assert got[r["line_id"]][2] is True
+            continue
+        i = v.get("id")
+        i = i if isinstance(i, int) and not isinstance(i, bool) else None
+        t = v.get("text")
+        assert got[r["line_id"]][0] == i and got[r["line_id"]][2] is False
+        if isinstance(t, str) or t is None:
+            assert got[r["line_id"]][1] == t
+        checked += 1
+    assert checked > 0

@@ -126,3 +126,24 @@ def test_number_rows_is_gap_free_in_key_order(spark):
     for ranges in (1, 3, 16):
         got = {r["key"]: r["row_index"] for r in number_rows(df, "key", ranges).collect()}
         assert got == want
+
+
+def test_tfidf_nearest_documents_brute_force(spark, sf0001):
+    from wordmill.plans.feature_jobs import tfidf_nearest_documents, tfidf_regex
+    vecs = {}
+    for r in tfidf_regex(spark, sf0001).collect():
+        vecs.setdefault(r["doc_id"], {})[r["bucket"]] = r["weight"]
+    from wordmill.plans.feature_jobs import load_corpus
+    ids = [r["doc_id"] for r in load_corpus(spark, sf0001).select("doc_id").collect()]
+    q = min(ids)
+
+    def cos(a, b):
+        dot = sum(w * b.get(k, 0.0) for k, w in a.items())
+        na, nb = np.sqrt(sum(w * w for w in a.values())), np.sqrt(sum(w * w for w in b.values()))
+        return 0.0 if na == 0 or nb == 0 else dot / (na * nb)
+    scores = sorted(((round(cos(vecs.get(q, {}), vecs.get(d, {})), 6), d) for d in ids if d != q),
+                    key=lambda x: (-x[0], x[1]))[:5]
+    got = sorted((r["rank"], r["doc_id"], r["similarity"]) for r in tfidf_nearest_documents(spark, sf0001).collect())
+    assert [d for _, d, _ in got] == [d for _, d in scores]
+    for (_, d, s), (want, _) in zip(got, scores):
+        assert round(s, 6) == want

@@ -122,6 +122,37 @@ def _best_k(sims: np.ndarray, ids: np.ndarray, k: int, digits: int = 6) -> np.nd
     return cand[order[:kk]]
 
 
+def _scan_clustered(keys: list[str], solve):
+    """mapInPandas body: rows arrive clustered and sorted by ``keys``; call ``solve`` once per key.
+
+    Batches are buffered only until the key changes, so a task holds one
+    tile's rows at a time, never its whole partition.
+    """
+    def scan(batches):
+        pending = None
+        for batch in batches:
+            frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+            if frame.empty:
+                continue
+            last = frame.iloc[-1][keys]
+            is_last = np.ones(len(frame), dtype=bool)
+            for c in keys:
+                is_last &= (frame[c] == last[c]).to_numpy()
+            pending = frame[is_last]
+            done = frame[~is_last]
+            if len(done):
+                for _, tile in done.groupby(keys, sort=False, dropna=False):
+                    res = solve(tile)
+                    if res is not None and len(res):
+                        yield res
+        if pending is not None and len(pending):
+            for _, tile in pending.groupby(keys, sort=False, dropna=False):
+                res = solve(tile)
+                if res is not None and len(res):
+                    yield res
+    return scan
+
+
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, ...] = ("model",),
                   cand_block_rows: int = 20000, query_block_rows: int = 2000, chunk: int = 256) -> DataFrame:
     """Exact top-k cosine neighbours for many queries.
@@ -169,33 +200,46 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     )
     key_types = {f.name: f.dataType.simpleString() for f in cand.schema.fields if f.name in g}
     schema = ", ".join([f"{c} {key_types[c]}" for c in g] + ["query_id bigint", "doc_id bigint", "similarity double"])
-
-    def score(key, c_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
+    vec_type = cand.schema["vector"].dataType
+    keys = g + ["qblock", "cblock"]
+    # candidates (side 0) and queries (side 1) of a tile pair meet in one clustered run of rows
+    both = cand.select(*keys, F.lit(0).alias("side"), F.col("doc_id").alias("id"), "vector",
+                       F.lit(None).cast("int").alias("k")).unionByName(
+        qry.select(*keys, F.lit(1).alias("side"), F.col("query_id").alias("id"),
+                   F.col("q_vector").cast(vec_type).alias("vector"), F.col("k").cast("int").alias("k")))
+    clustered = both.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(*keys, "side")
+
+    def solve(tile: pd.DataFrame):
+        c_pdf = tile[tile["side"] == 0]
+        q_pdf = tile[tile["side"] == 1]
+        if c_pdf.empty or q_pdf.empty:
+            return None
+        c_mat = _stack(c_pdf["vector"].values)
+        c_ids = c_pdf["id"].to_numpy(dtype=np.int64)
+        q_ids_all = q_pdf["id"].to_numpy(dtype=np.int64)
+        ks = q_pdf["k"].to_numpy(dtype=np.int64)
         out_q, out_d, out_s = [], [], []
-        if not c_pdf.empty and not q_pdf.empty:
-            c_mat = _stack(c_pdf["vector"].values)
-            c_ids = c_pdf["doc_id"].to_numpy(dtype=np.int64)
-            q_ids_all = q_pdf["query_id"].to_numpy(dtype=np.int64)
-            ks = q_pdf["k"].to_numpy(dtype=np.int64)
-            for start in range(0, len(q_pdf), chunk):
-                q_mat = _stack(q_pdf["q_vector"].values[start:start + chunk])
-                sims = _cosine_matrix(q_mat, c_mat)
-                for i in range(sims.shape[0]):
-                    qid = q_ids_all[start + i]
-                    row = np.where(c_ids == qid, -np.inf, sims[i])
-                    best = _best_k(row, c_ids, int(ks[start + i]))
-                    out_q.append(np.full(len(best), qid, dtype=np.int64))
-                    out_d.append(c_ids[best])
-                    out_s.append(sims[i][best])
+        for start in range(0, len(q_pdf), chunk):
+            q_mat = _stack(q_pdf["vector"].values[start:start + chunk])
+            sims = _cosine_matrix(q_mat, c_mat)
+            for i in range(sims.shape[0]):
+                qid = q_ids_all[start + i]
+                row = np.where(c_ids == qid, -np.inf, sims[i])
+                best = _best_k(row, c_ids, int(ks[start + i]))
+                out_q.append(np.full(len(best), qid, dtype=np.int64))
+                out_d.append(c_ids[best])
+                out_s.append(sims[i][best])
         n = sum(len(x) for x in out_q)
-        data = {c: pd.Series([key[j]] * n, dtype=object) for j, c in enumerate(g)}
-        data["query_id"] = np.concatenate(out_q) if out_q else np.zeros(0, dtype=np.int64)
-        data["doc_id"] = np.concatenate(out_d) if out_d else np.zeros(0, dtype=np.int64)
-        data["similarity"] = np.concatenate(out_s) if out_s else np.zeros(0, dtype=np.float64)
+        if n == 0:
+            return None
+        first = tile.iloc[0]
+        data = {c: pd.Series([first[c]] * n, dtype=object) for c in g}
+        data["query_id"] = np.concatenate(out_q)
+        data["doc_id"] = np.concatenate(out_d)
+        data["similarity"] = np.concatenate(out_s)
         return pd.DataFrame(data)
 
-    keys = g + ["qblock", "cblock"]
-    local = cand.groupBy(*keys).cogroup(qry.groupBy(*keys)).applyInPandas(score, schema)
+    local = clustered.mapInPandas(_scan_clustered(keys, solve), schema)
     ks = queries.select(*g, "query_id", "k")
     merged = top_k_by_similarity(local, 1 << 30, tuple(g + ["query_id"]))
     out = merged.join(ks, g + ["query_id"]).where(F.col("rank") <= F.col("k")).drop("k")
@@ -254,36 +298,13 @@ def blocked_threshold_pairs(vectors: DataFrame, threshold: float, group: tuple[s
     clustered = tiled.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     out_schema = "doc_a bigint, doc_b bigint, similarity double"
 
-    def scan(batches):
-        def solve(tile: pd.DataFrame):
-            lo, hi = int(tile["lo"].iloc[0]), int(tile["hi"].iloc[0])
-            a = tile[tile["block"] == lo]
-            b = tile[tile["block"] == hi] if hi != lo else a
-            if a.empty or b.empty:
-                return None
-            return _pairs_in_tile(a["doc_id"].to_numpy(np.int64), _stack(a["vector"].values),
-                                  b["doc_id"].to_numpy(np.int64), _stack(b["vector"].values), hi == lo, threshold)
-
-        def tiles(frame: pd.DataFrame):
-            for _, tile in frame.groupby(keys, sort=False, dropna=False):
-                res = solve(tile)
-                if res is not None and len(res):
-                    yield res
-
-        pending = None
-        for batch in batches:
-            frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
-            if frame.empty:
-                continue
-            last = frame.iloc[-1][keys]
-            is_last = np.ones(len(frame), dtype=bool)
-            for c in keys:
-                is_last &= (frame[c] == last[c]).to_numpy()
-            pending = frame[is_last]
-            done = frame[~is_last]
-            if len(done):
-                yield from tiles(done)
-        if pending is not None and len(pending):
-            yield from tiles(pending)
+    def solve(tile: pd.DataFrame):
+        lo, hi = int(tile["lo"].iloc[0]), int(tile["hi"].iloc[0])
+        a = tile[tile["block"] == lo]
+        b = tile[tile["block"] == hi] if hi != lo else a
+        if a.empty or b.empty:
+            return None
+        return _pairs_in_tile(a["doc_id"].to_numpy(np.int64), _stack(a["vector"].values),
+                              b["doc_id"].to_numpy(np.int64), _stack(b["vector"].values), hi == lo, threshold)
 
-    return clustered.mapInPandas(scan, out_schema)
+    return clustered.mapInPandas(_scan_clustered(keys, solve), out_schema)

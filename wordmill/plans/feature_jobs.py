@@ -64,7 +64,10 @@ def tfidf_flow(spark: SparkSession, docs: DataFrame, settings: FlowSettings, wri
     """
     stages = tf.tfidf_stages(settings.tokenizer, settings.num_features, settings.pattern)
     tokenizer, remover, hashing, idf = stages
-    prepared = hashing.transform(remover.transform(tokenizer.transform(docs)).drop("tokens")).persist()
+    prepared = hashing.transform(remover.transform(tokenizer.transform(docs)).drop("tokens"))
+    if write:
+        # kept only while this call runs its passes; lazy results must not depend on a released cache
+        prepared = prepared.persist()
     try:
         idf_fitted = idf.fit(prepared)
         model = PipelineModel(stages=[tokenizer, remover, hashing, idf_fitted])

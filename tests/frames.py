@@ -60,5 +60,5 @@ def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], limit: int
     only_s = [r for r in spark_rows if r not in d][:limit]
     only_d = [r for r in duck_rows if r not in s][:limit]
     raise AssertionError(
-        f"spark {len(spark_rows)} rows, reference {len(duck_rows)} rows\n"
-        f"only in spark: {only_s}\nonly in reference: {only_d}")
+        f"spark {len(spark_rows)} rows, sql {len(duck_rows)} rows\n"
+        f"only in spark: {only_s}\nonly in sql: {only_d}")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""SQL definitions (DuckDB dialect) of what the jobs compute.
 
 Each constant is one self-contained query over the tables registered as views
 under their own names (``web_docs``, ``doc_vectors``, ...).  The tests run

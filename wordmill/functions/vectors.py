@@ -38,7 +38,3 @@ def sparse_indices(vec: str | Column) -> Column:
 
 def sparse_values(vec: str | Column) -> Column:
     return F.unwrap_udt(_c(vec)).getField("values")
-
-
-def rounded(col: str | Column, digits: int = 6) -> Column:
-    return F.round(_c(col), digits)

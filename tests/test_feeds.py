@@ -144,6 +144,6 @@ def test_read_json_lines_files_keeps_corrupt_rows(spark, tmp_path):
     path = tmp_path / "feed.jsonl"
     path.write_text('{"text":"a"}\n{"url":"u"}\n{oops\n', encoding="utf-8")  # made-up lines, one broken
     rows = read_json_lines(spark, str(path)).collect()
-    by_text = sorted((r["text"], r["_corrupt_record"]) for r in rows)
+    by_text = {(r["text"], r["_corrupt_record"]) for r in rows}
     assert (None, "{oops") in by_text and ("a", None) in by_text and (None, None) in by_text
     assert len(rows) == 3

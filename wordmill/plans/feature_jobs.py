@@ -205,26 +205,26 @@ def run_configured_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per configured run: its settings and the corpus statistics they give.
 
-    Runs that tokenize alike share one vocabulary computation.
+    Runs that tokenize alike share one vocabulary computation.  The document
+    count needs only ids and the vocabulary is a set of terms, so neither
+    shuffles texts: replays cannot add a term.
     """
     configs = _configs(spark, data_dir)
-    docs = load_corpus(spark, data_dir).persist()
-    try:
-        stats = {}
-        for c in configs:
-            key = (c["tokenizer"], c["split_pattern"] if c["tokenizer"] == "regex" else None)
-            if key not in stats:
-                prepared = filtered_tokens(docs, key[0], key[1] or REGEX_SPLIT)
-                stats[key] = flow_statistics(prepared, "", None).select("n_docs", "vocab_size").first()
-        rows = []
-        for c in configs:
-            key = (c["tokenizer"], c["split_pattern"] if c["tokenizer"] == "regex" else None)
-            s = stats[key]
-            nf = c["num_features"]
-            rows.append((c["config_id"], c["name"], c["tokenizer"], c["vectorizer"], c["classifier"], nf,
-                         int(s["n_docs"]), int(s["vocab_size"]), None if nf is None else nf < s["vocab_size"]))
-    finally:
-        docs.unpersist()
+    rows_with_text = read_table(spark, data_dir, "web_docs").where(F.col("text").isNotNull())
+    n_docs = rows_with_text.agg(F.count_distinct("doc_id")).first()[0]
+    vocab = {}
+    for c in configs:
+        key = (c["tokenizer"], c["split_pattern"] if c["tokenizer"] == "regex" else None)
+        if key not in vocab:
+            prepared = filtered_tokens(rows_with_text.select("doc_id", "text"), key[0], key[1] or REGEX_SPLIT)
+            terms = prepared.select(F.explode("filtered_tokens").alias("word")).where(F.length("word") >= 2)
+            vocab[key] = terms.agg(F.count_distinct("word")).first()[0]
+    rows = []
+    for c in configs:
+        key = (c["tokenizer"], c["split_pattern"] if c["tokenizer"] == "regex" else None)
+        nf = c["num_features"]
+        rows.append((c["config_id"], c["name"], c["tokenizer"], c["vectorizer"], c["classifier"], nf,
+                     int(n_docs), int(vocab[key]), None if nf is None else nf < vocab[key]))
     schema = ("config_id int, name string, tokenizer string, vectorizer string, classifier string, "
               "num_features int, n_docs bigint, vocab_size bigint, collisions_expected boolean")
     return spark.createDataFrame(rows, schema)

@@ -133,8 +133,8 @@ def preview_results(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
     model = tf.fit_tfidf(docs, "regex", 20000)
     first = docs.orderBy("doc_id").limit(n)
     featurized = model.transform(first)
-    arrays = tf.sparse_arrays(featurized)
-    return first.join(arrays, "doc_id").select("doc_id", "text", "buckets", "weights")
+    return featurized.select("doc_id", "text", F.unwrap_udt("features").getField("indices").alias("buckets"),
+                             F.unwrap_udt("features").getField("values").alias("weights"))
 
 
 def tfidf_nearest_documents(spark: SparkSession, data_dir: str, query_id: int | None = None,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import filtered_tokens, REGEX_SPLIT
 from wordmill.operators import tfidf as tf
 from wordmill.session import output_path, write_table
-from wordmill.sources.tables import corpus, read_table
+from wordmill.sources.tables import corpus, read_table, read_web_docs
 
 
 @dataclass(frozen=True)
@@ -28,21 +28,21 @@ COMPACT = FlowSettings("compact", "regex", 1000)
 
 
 def load_corpus(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
-    return corpus(read_table(spark, data_dir, "web_docs"), columns)
+    return corpus(read_web_docs(spark, data_dir), columns)
 
 
 def flow_statistics(tokenized: DataFrame, flow: str, num_features: int | None) -> DataFrame:
     """One row: documents, vocabulary (terms of >= 2 code points) and the pigeonhole flag.
 
-    ``tokenized`` holds one row per document with ``filtered_tokens``.  Each
-    document yields exactly one row with ``pos`` null or 0, which counts it
-    without a second distinct aggregate.
+    ``tokenized`` holds one row per document with ``filtered_tokens``.  The
+    vocabulary is a two-phase distinct over the terms (partial distinct per
+    partition, then a shuffle of distinct words), counted together with the
+    documents in one small aggregation over a union.
     """
-    terms = tokenized.select(F.posexplode_outer("filtered_tokens").alias("pos", "word"))
-    stats = terms.agg(
-        F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("n_docs"),
-        F.count_distinct(F.when(F.length("word") >= 2, F.col("word"))).alias("vocab_size"),
-    )
+    docs = tokenized.select(F.lit(1).alias("doc"), F.lit(None).cast("string").alias("word"))
+    words = (tokenized.select(F.explode("filtered_tokens").alias("word")).where(F.length("word") >= 2)
+             .distinct().select(F.lit(None).cast("int").alias("doc"), "word"))
+    stats = docs.unionByName(words).agg(F.count("doc").alias("n_docs"), F.count("word").alias("vocab_size"))
     width = F.lit(num_features).cast("int")
     return stats.select(
         F.lit(flow).alias("flow"), "n_docs", "vocab_size", width.alias("num_features"),
@@ -210,15 +210,15 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffles texts: replays cannot add a term.
     """
     configs = _configs(spark, data_dir)
-    rows_with_text = read_table(spark, data_dir, "web_docs").where(F.col("text").isNotNull())
-    n_docs = rows_with_text.agg(F.count_distinct("doc_id")).first()[0]
+    rows_with_text = read_web_docs(spark, data_dir).where(F.col("text").isNotNull())
+    n_docs = rows_with_text.select("doc_id").distinct().count()
     vocab = {}
     for c in configs:
         key = (c["tokenizer"], c["split_pattern"] if c["tokenizer"] == "regex" else None)
         if key not in vocab:
             prepared = filtered_tokens(rows_with_text.select("doc_id", "text"), key[0], key[1] or REGEX_SPLIT)
             terms = prepared.select(F.explode("filtered_tokens").alias("word")).where(F.length("word") >= 2)
-            vocab[key] = terms.agg(F.count_distinct("word")).first()[0]
+            vocab[key] = terms.distinct().count()
     rows = []
     for c in configs:
         key = (c["tokenizer"], c["split_pattern"] if c["tokenizer"] == "regex" else None)

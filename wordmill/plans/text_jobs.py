@@ -12,11 +12,11 @@ from wordmill.functions.text import filtered_tokens, normalize_host, normalize_l
 from wordmill.operators import tokens as tok
 from wordmill.operators.numbering import number_rows
 from wordmill.operators import vocabulary as voc
-from wordmill.sources.tables import corpus, distinct_terms_source, documents, per_document, read_table
+from wordmill.sources.tables import corpus, distinct_terms_source, documents, per_document, read_table, read_web_docs
 
 
 def _web_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_docs")
+    return read_web_docs(spark, data_dir)
 
 
 def _corpus(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:

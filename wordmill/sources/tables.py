@@ -14,6 +14,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_web_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled documents, spread over the session's parallelism when they arrive in fewer splits.
+
+    A table stored as one large row group is read by a single task, and
+    tokenizing runs where the rows are, before any shuffle.  When the scan
+    yields fewer partitions than the session can run at once, the rows are
+    dealt round-robin to that many partitions first.  Large tables arrive
+    in many splits and are left as they are.
+    """
+    df = read_table(spark, data_dir, "web_docs")
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
+
+
 def corpus(web_docs: DataFrame, columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """One row per document with non-null text.
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import quality_rules, secret_scan, spans, suffix_dedup, substring_dedup, token_counts
+from wordmill.llm import decontamination, merge_dropout, near_dedup, quality_rules, secret_scan, spans, suffix_dedup, substring_dedup, token_counts
 from wordmill.session import ship_package
 from wordmill.sources.tables import read_table
 
@@ -31,6 +31,15 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", token_counts.token_counts("text", vocabulary).alias("t")).select("doc_id", "t.*")
 
 
+def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document under merge-dropout, and whether they decode to the exact text."""
+    ship_package(spark)
+    vocabulary = merge_dropout.read_vocabulary(tokenizer_file(PIECE_MODEL))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = docs.select("doc_id", "text", merge_dropout.encode("text", "doc_id", vocabulary).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), (merge_dropout.decode("ids", vocabulary) == F.col("text")).alias("lossless"), "ids")
+
+
 def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What byte-level de-duplication removes from every document, with a digest of the rest."""
     cleaned = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
@@ -67,3 +76,13 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     docs = read_table(spark, data_dir, "documents")
     return span_report(docs, secret_scan.secret_spans("text"), secret_scan.BASE_KINDS)
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))

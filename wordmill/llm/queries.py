@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import decontamination, merge_dropout, near_dedup, quality_rules, secret_scan, spans, suffix_dedup, substring_dedup, token_counts
+from wordmill.llm import decontamination, merge_dropout, near_dedup, personal_data, quality_rules, secret_scan, spans, suffix_dedup, substring_dedup, token_counts
 from wordmill.session import ship_package
 from wordmill.sources.tables import read_table
 
@@ -86,3 +86,11 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_dedup.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document; the tagger learns from the patterns' spans in a sample of them."""
+    ship_package(spark)
+    docs = read_table(spark, data_dir, "documents")
+    weights = personal_data.train(docs.select("text", personal_data.personal_spans("text").alias("spans")))
+    return span_report(docs, personal_data.personal_spans("text", weights), personal_data.KINDS)

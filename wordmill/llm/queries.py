@@ -62,20 +62,20 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def span_report(docs: DataFrame, found: Column, base_kinds: tuple[str, ...]) -> DataFrame:
-    """Per document: the count of each base kind, a digest of the base spans, and all spans."""
-    base = spans.of_kinds("found", *base_kinds)
-    return docs.select("doc_id", found.alias("found")).select(
+def span_report(docs: DataFrame, base: Column, found: Column, base_kinds: tuple[str, ...]) -> DataFrame:
+    """Per document: the count of each base kind, a digest of the ``base`` spans, and all spans ``found``."""
+    return docs.select("doc_id", base.alias("base"), found.alias("found")).select(
         "doc_id",
-        *(F.size(spans.of_kinds("found", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(spans.span_list(base), 256).alias("base_sha256"), spans.span_list("found").alias("spans"))
+        *(F.size(spans.of_kinds("base", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(spans.span_list("base"), 256).alias("base_sha256"), spans.span_list("found").alias("spans"))
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials found in every document."""
     ship_package(spark)
     docs = read_table(spark, data_dir, "documents")
-    return span_report(docs, secret_scan.secret_spans("text"), secret_scan.BASE_KINDS)
+    found = secret_scan.secret_spans("text")
+    return span_report(docs, spans.of_kinds(found, *secret_scan.BASE_KINDS), found, secret_scan.BASE_KINDS)
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +92,6 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document; the tagger learns from the patterns' spans in a sample of them."""
     ship_package(spark)
     docs = read_table(spark, data_dir, "documents")
-    weights = personal_data.train(docs.select("text", personal_data.personal_spans("text").alias("spans")))
-    return span_report(docs, personal_data.personal_spans("text", weights), personal_data.KINDS)
+    by_pattern = personal_data.personal_spans("text")
+    weights = personal_data.train(docs.select("text", by_pattern.alias("spans")))
+    return span_report(docs, by_pattern, personal_data.personal_spans("text", weights), personal_data.KINDS)

@@ -54,11 +54,9 @@ class Tokens:
     first_byte: np.ndarray | None = None  # None: tokens are bytes
     end_byte: np.ndarray | None = None
 
-    def cut(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of tokens ``first`` to ``end``."""
-        if self.first_byte is None:
-            return gathered(self.data, first, end)
-        return gathered(self.data, self.first_byte[first], self.end_byte[end - 1])
+    def span(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and end byte of tokens ``first`` to ``end``."""
+        return (first, end) if self.first_byte is None else (self.first_byte[first], self.end_byte[end - 1])
 
 
 @dataclass
@@ -105,12 +103,12 @@ class Method:
 
 
 def _parts(method: Method, table: pa.Table):
-    """The texts of a block, a slice at a time: document ids, tokens and runs."""
+    """The texts of a block, a slice at a time: document ids, tokens, runs and the slice's first byte."""
     ids = table["doc_id"].fill_null(LAST_ID).to_numpy()
     data, bounds = text_bytes(table["text"])
     for a, b in slices(bounds, SLICE_BYTES):
         tokens = method.tokens(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
-        yield ids[a:b], tokens, method.runs(tokens)
+        yield ids[a:b], tokens, method.runs(tokens), bounds[a]
 
 
 def _bucketed(keys: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -138,7 +136,7 @@ def _joined(arrays: list[np.ndarray], dtype) -> np.ndarray:
 
 def _sent_keys(method: Method, n_buckets: int):
     def send(table: pa.Table) -> pa.Table:
-        found = [np.unique(_bucketed(runs.key, n_buckets)) for _, _, runs in _parts(method, table)]
+        found = [np.unique(_bucketed(runs.key, n_buckets)) for _, _, runs, _ in _parts(method, table)]
         codes = np.unique(_joined(found, U64))
         buckets, bounds = _by_bucket(codes)
         return pa.table({"bucket": buckets, "block": pa.repeat(table["block"][0], len(buckets)),
@@ -159,37 +157,30 @@ def _sent_runs(method: Method, n_buckets: int):
     def send(texts: pa.Table, shared: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, np.uint32).astype(U64) | U64(b << 32)
                 for b, k in zip(shared["bucket"].to_pylist(), shared["keys"].to_pylist())]
-        elsewhere = np.sort(_joined(keys, U64))
-        parts = [(ids, tokens, runs, _bucketed(runs.key, n_buckets)) for ids, tokens, runs in _parts(method, texts)]
+        found = [[np.zeros(0, U64), np.zeros(0, U64), *np.zeros((4, 0), np.int64)]]
+        for ids, tokens, runs, base in _parts(method, texts):
+            begin, end = tokens.span(runs.first, runs.first + runs.size + method.width - 1)
+            found.append([_bucketed(runs.key, n_buckets), runs.identity, ids[runs.text], runs.size, begin + base, end + base])
+        codes, identities, docs, sizes, begin, end = map(np.concatenate, zip(*found))
+        order = np.lexsort([docs, codes])
+        ordered, holders = codes[order], docs[order]
         # keys that two documents of this very block hold count as shared as well
-        pairs = [np.unique(np.stack([codes, ids[runs.text].astype(U64)]), axis=1) for ids, _, runs, codes in parts if len(codes)]
-        held = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), U64)
-        held = held[:, np.lexsort(held[::-1])]
-        again = (held[0, 1:] == held[0, :-1]) & (held[1, 1:] != held[1, :-1])
-        wanted = np.union1d(elsewhere, held[0, 1:][again])
-        codes, identities, docs, sizes, contents, lengths = [], [], [], [], [], []
-        for ids, tokens, runs, own in parts:
-            chosen = np.flatnonzero(np.isin(own, wanted))
-            content, bounds = tokens.cut(runs.first[chosen], runs.first[chosen] + runs.size[chosen] + method.width - 1)
-            codes.append(own[chosen]), identities.append(runs.identity[chosen]), sizes.append(runs.size[chosen])
-            docs.append(ids[runs.text[chosen]]), contents.append(content), lengths.append(np.diff(bounds))
-        codes, identities, docs = _joined(codes, U64), _joined(identities, U64), _joined(docs, np.int64)
-        sizes, contents, lengths = _joined(sizes, np.int64), _joined(contents, np.uint8), _joined(lengths, np.int64)
-        order = np.lexsort([docs, identities, codes])
-        codes, identities, docs = codes[order], identities[order], docs[order]
-        new = np.ones(len(order), bool)
+        again = (ordered[1:] == ordered[:-1]) & (holders[1:] != holders[:-1])
+        chosen = order[np.isin(ordered, np.concatenate([*keys, ordered[1:][again]]))]
+        chosen = chosen[np.lexsort([docs[chosen], identities[chosen], codes[chosen]])]
+        codes, identities, docs = codes[chosen], identities[chosen], docs[chosen]
+        new = np.ones(len(chosen), bool)
         new[1:] = (codes[1:] != codes[:-1]) | (identities[1:] != identities[:-1])
         heads = np.flatnonzero(new)
         last_docs = docs[np.append(heads[1:], len(docs)) - 1]
-        ends = np.cumsum(lengths)
-        chosen = order[heads]
-        content, offsets = gathered(contents, ends[chosen] - lengths[chosen], ends[chosen])
+        chosen = chosen[heads]
+        content, offsets = gathered(text_bytes(texts["text"])[0], begin[chosen], end[chosen])
         buckets, bounds = _by_bucket(codes[heads])
         return pa.table({
             "bucket": buckets, "block": pa.repeat(texts["block"][0] if len(texts) else shared["block"][0], len(buckets)),
             "identity": _packed(identities[heads], bounds), "first_doc": _packed(docs[heads], bounds),
             "last_doc": _packed(last_docs, bounds), "size": _packed(sizes[chosen].astype(np.int32), bounds),
-            "length": _packed(lengths[chosen].astype(np.int32), bounds), "content": _packed(content, offsets[bounds]),
+            "length": _packed(np.diff(offsets).astype(np.int32), bounds), "content": _packed(content, offsets[bounds]),
         })
 
     return send
@@ -250,7 +241,7 @@ def _cleaned(method: Method, schema: pa.Schema):
         order = np.argsort(identity, kind="stable")
         identity, since, begin, end = identity[order], since[order], begin[order], end[order]
         out = []
-        for ids, tokens, runs in _parts(method, texts):
+        for ids, tokens, runs, _ in _parts(method, texts):
             low = np.searchsorted(identity, runs.identity, "left")
             times = np.searchsorted(identity, runs.identity, "right") - low
             run = np.repeat(np.arange(len(low)), times)

@@ -5,8 +5,7 @@ smaller id is removed.  The smallest rolling hash among the 16-byte grams of a
 window acts as trigger and cuts texts into phrases, at the same places in
 every copy of a passage.  Equal phrases are kept once (the *dictionary*); the
 *parse* says which documents hold which phrase.  A suffix order of the
-dictionary, ranked by doubling to the depth of a window, puts equal windows
-together, and the parse gives each its earliest document.  Phrases overlap by
+dictionary, to the depth of a window, puts equal windows together, and the parse gives each its earliest document.  Phrases overlap by
 a window less one byte, so the order within the dictionary is the order of the
 corpus to that depth, and highly repetitive text is sorted once, not once per
 copy.
@@ -21,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wordmill.llm.hashing import BYTE_VALUES, gathered
+from wordmill.llm.hashing import BYTE_VALUES
 from wordmill.llm.repeats import Method, Tokens, without_repeats
 
 WIDTH = 50
@@ -32,26 +31,28 @@ def _bytes(data: np.ndarray, bounds: np.ndarray) -> Tokens:
     return Tokens(data, BYTE_VALUES[data], bounds)
 
 
-def _ranked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Ranks of pairs of ranks."""
-    return np.unique(left << np.int64(32) | right, return_inverse=True)[1]
-
-
-def suffix_ranks(data: np.ndarray, width: int = WIDTH) -> np.ndarray:
-    """Rank of the ``width`` bytes (32 to 64) from every position on; past the end lie zeros."""
-    n = len(data)
-    padded = np.concatenate([data, np.zeros(2 * width, np.uint8)]).astype(np.uint64)
-    eight = np.zeros(n + width, np.uint64)
+def suffix_order(data: np.ndarray, starts: np.ndarray, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes at ``starts`` by their first ``width`` bytes, and where each differs from the one before."""
+    words = np.zeros(max(len(data) - 7, 0), np.uint64)  # eight bytes from every position on
     for i in range(8):
-        eight = eight << np.uint64(8) | padded[i:i + n + width]
-    ranks = np.unique(eight, return_inverse=True)[1].astype(np.int64)
-    for step in (8, 16):
-        ranks = _ranked(ranks[:-step], ranks[step:])
-    return _ranked(ranks[:n], ranks[width - 32:width - 32 + n])
+        words = words << np.uint64(8) | data[i:i + len(words)]
+    columns = [words[starts + i] for i in (*range(0, width - 8, 8), width - 8)]
+    order = np.lexsort(columns[::-1])
+    differs = np.ones(len(order), bool)
+    differs[1:] = False
+    for column in columns:
+        column = column[order]
+        differs[1:] |= column[1:] != column[:-1]
+    return order, differs
 
 
 def _classes(data: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return gathered(suffix_ranks(data), bounds[:-1], bounds[:-1] + sizes)[0]
+    begin = np.cumsum(sizes) - sizes
+    starts = np.arange(sizes.sum()) + np.repeat(bounds[:-1] - begin, sizes)
+    order, differs = suffix_order(data, starts)
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(differs) - 1
+    return number
 
 
 def _rows(tokens: Tokens, removed: np.ndarray) -> dict[str, pa.Array]:

@@ -30,11 +30,11 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordmill.llm.hashing import U64, mixed, slices, text_bytes
+from wordmill.llm.hashing import U64, gathered, mixed, slices, text_bytes
 
 SPACE = "▁"
 DROPOUT = 0.1
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 LONGEST_IN_STEP = 100
 NEVER = np.int64(1 << 62)
 _TABLE_BITS = 21
@@ -110,35 +110,41 @@ class Merger:
         result[kept] = found[kept]
         return result
 
-    def merge_in_step(self, piece, start, end, key, first) -> tuple[np.ndarray, np.ndarray]:
-        """Merge words that begin at the indices ``first``; returns pieces and their first characters."""
+    def merge_in_step(self, piece: np.ndarray, start: np.ndarray, first: np.ndarray, end: np.ndarray,
+                      closes: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge words that begin at the indices ``first``; returns pieces and their first characters.
+
+        ``end``, ``closes`` (a word ends here) and ``key`` are looked up by
+        character and keep their length, so a round only copies the pieces.
+        """
+        def candidates(at: np.ndarray) -> np.ndarray:
+            begin, middle = start[at], start[at + 1]
+            return self.unions(piece[at], piece[at + 1], begin, end[middle], key[begin])
+
         pieces, starts = [], []
-        last = np.zeros(len(piece), bool)
-        last[np.append(first[1:], len(piece)) - 1] = True
-        made = np.append(self.unions(piece[:-1], piece[1:], start[:-1], end[1:], key[:-1]), np.int32(-1))
-        made[last] = -1
+        made = np.full(len(piece), -1, np.int32)
+        inner = np.flatnonzero(~closes[end[start]])
+        made[inner] = candidates(inner)
         while len(piece):
             order = np.where(made >= 0, self.rank[made] << 32, NEVER) | np.arange(len(piece))
             best = np.minimum.reduceat(order, first)
             done = best >= NEVER
             sizes = np.diff(np.append(first, len(piece)))
-            keep = np.ones(len(piece), bool)
+            keep = np.repeat(~done, sizes)
             if done.any():
-                over = np.repeat(done, sizes)
+                over = ~keep
                 pieces.append(piece[over]), starts.append(start[over])
-                keep[over] = False
             at = best[~done] & 0xFFFFFFFF
-            piece[at], end[at], last[at] = made[at], end[at + 1], last[at + 1]
+            piece[at], made[at] = made[at], -1
+            end[start[at]] = end[start[at + 1]]
             keep[at + 1] = False
-            moved = (np.cumsum(keep) - 1)[at]
-            piece, start, end, key, last, made = (x[keep] for x in (piece, start, end, key, last, made))
-            first = np.cumsum((sizes - 1)[~done]) - (sizes - 1)[~done]
-            head = np.zeros(len(piece), bool)
-            head[first] = True
-            left = moved[~head[moved]] - 1
-            made[moved] = -1
-            pairs = np.concatenate([left, moved[~last[moved]]])
-            made[pairs] = self.unions(piece[pairs], piece[pairs + 1], start[pairs], end[pairs + 1], key[pairs])
+            left = sizes[~done] - 1
+            moved = at - first[~done]  # place within the word
+            piece, start, made = piece[keep], start[keep], made[keep]
+            first = np.cumsum(left) - left
+            at = first + moved
+            pairs = np.concatenate([at[moved > 0] - 1, at[moved < left - 1]])
+            made[pairs] = candidates(pairs)
         return np.concatenate(pieces), np.concatenate(starts)
 
     def merge_by_heap(self, piece, start, end, key) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +194,8 @@ class Merger:
         long = sizes > LONGEST_IN_STEP
         at, within = np.flatnonzero(np.repeat(~long, sizes)), sizes[~long]
         if len(at):
-            ids, starts = self.merge_in_step(piece[at], at.copy(), at + 1, key[at], np.cumsum(within) - within)
+            closes = np.append(opens, True)
+            ids, starts = self.merge_in_step(piece[at], at, np.cumsum(within) - within, place + 1, closes, key)
             merged[starts] = ids
         for a, b in zip(first[long], first[long] + sizes[long]):
             ids, starts = self.merge_by_heap(piece[a:b], place[a:b], place[a:b] + 1, key[a:b])
@@ -226,8 +233,18 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         content = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
         content[vocabulary.first_byte:vocabulary.first_byte + 256] = [bytes([b]) for b in range(256)]
+        letters = np.frombuffer(b"".join(content), np.uint8)
+        ends = np.cumsum([len(c) for c in content])
+        begins = np.append(0, ends[:-1])
         for batch in batches:
-            offsets, values = batch.offsets.to_pylist(), batch.values.to_pylist()
-            yield pa.array([b"".join(map(content.__getitem__, values[a:b]))[1:].decode() for a, b in zip(offsets, offsets[1:])], pa.string())
+            bounds, values, texts = batch.offsets.to_numpy(), batch.values.to_numpy(), [pa.array([], pa.string())]
+            for a, b in slices(bounds, SLICE_BYTES):
+                pieces, cuts = values[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
+                begin = begins[pieces]
+                begin[cuts[:-1][np.diff(cuts) > 0]] += 1  # the blank that every text starts with
+                found, offsets = gathered(letters, begin, ends[pieces])
+                texts.append(pa.Array.from_buffers(pa.string(), b - a, [
+                    None, pa.py_buffer(offsets[cuts].astype(np.int32).tobytes()), pa.py_buffer(found.tobytes())]))
+            yield pa.concat_arrays(texts)
 
     return text_of(F.coalesce(ids, F.array().cast("array<int>")))

@@ -105,7 +105,10 @@ def train(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> span_tagg
     the choice does not depend on how the table is stored.
     """
     usable = labelled.where((F.length("text") <= LONGEST_TRAINING_TEXT) & (F.size("spans") > 0))
-    rows = usable.select("text", "spans").orderBy(F.xxhash64("text"), "text").limit(max_texts).collect()
+    hashed = usable.select("text", "spans", F.xxhash64("text").alias("hash"))
+    # hashes first: sorting whole texts would send every task's candidates to the driver
+    last = hashed.select("hash").distinct().orderBy("hash").limit(max_texts).agg(F.max("hash")).head()[0]
+    rows = sorted(hashed.where(F.col("hash") <= last).dropDuplicates(["hash"]).collect(), key=lambda r: r["hash"]) if last is not None else []
     classes, tags = [np.zeros((0, WINDOW), np.int64)], [np.zeros((0, WINDOW), np.int64)]
     for row in rows:
         found, starts = _windows(row.text)

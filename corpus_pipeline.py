@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from wordmill.llm import decontamination, merge_dropout, near_dedup, personal_data, quality_rules
 from wordmill.llm.queries import PIECE_MODEL, tokenizer_file
-from wordmill.session import materialize, ship_package
+from wordmill.llm.workers import prepare_workers
+from wordmill.session import materialize
 from wordmill.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    ship_package(spark)
+    prepare_workers(spark)
     references = quality_rules.language_references(docs)
     return docs.where(quality_rules.quality_report("text", references)["kept"])
 
@@ -44,14 +45,14 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by the name of its kind."""
-    ship_package(spark)
+    prepare_workers(spark)
     weights = personal_data.train(docs.select("text", personal_data.personal_spans("text").alias("spans")))
-    return docs.withColumn("text", personal_data.masked("text", personal_data.personal_spans("text", weights)))
+    return docs.withColumn("text", personal_data.masked("text", weights))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, under merge-dropout."""
-    ship_package(spark)
+    prepare_workers(spark)
     vocabulary = merge_dropout.read_vocabulary(tokenizer_file(PIECE_MODEL))
     encoded = docs.select("doc_id", "lang", "source", merge_dropout.encode("text", "doc_id", vocabulary).alias("ids"))
     return encoded.withColumn("n_ids", F.size("ids"))

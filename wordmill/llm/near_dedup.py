@@ -37,8 +37,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.hashing import U64, combined, mixed, rolling, slices, text_bytes, word_hashes, word_spans
+from wordmill.llm.workers import prepare_workers
 from wordmill.operators.graph import connected_components
-from wordmill.session import materialize, shared_dir, ship_package
+from wordmill.session import materialize, shared_dir
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -222,7 +223,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, max_bu
                            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, class_id)``, one row per row of ``docs``; ``class_id`` is the smallest id of the class."""
     shared_dir(docs.sparkSession)  # the components are checkpointed there
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     idf = inverse_frequencies(given)
     sketches = materialize(given.mapInArrow(_sketched(idf), "doc_id long, digest binary, keys array<long>"), "sketches")

@@ -186,19 +186,23 @@ def personal_spans(text: Column | str, weights: span_tagger.Weights | None = Non
     return spans(text)
 
 
-def masked(text: Column | str, spans: Column | str) -> Column:
+def mask(text: str, spans: list[tuple[str, int, int]]) -> str:
     """The text with every span replaced by its kind, such as ``<EMAIL>``; of overlapping spans the first counts."""
+    parts, done = [], 0
+    for kind, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], f"<{kind.upper()}>"]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
+def masked(text: Column | str, weights: span_tagger.Weights | None = None) -> Column:
+    """Each text with its personal data masked; a null text stays null."""
 
     @F.pandas_udf("string")
-    def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for given, own in zip(texts, found):
-            parts, done = [], 0
-            for s in own if own is not None else ():
-                if s["start"] >= done:
-                    parts += [given[done:s["start"]], f"<{s['kind'].upper()}>"]
-                done = max(done, s["end"])
-            out.append(given if not parts else "".join(parts) + given[done:])
-        return pd.Series(out, dtype=object)
-
-    return mask(text, spans)
+    def mask_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            texts = batch.tolist()
+            yield pd.Series([t if t is None else mask(t, own) for t, own in zip(texts, find_personal_data(texts, weights))], dtype=object)
+
+    return mask_all(text)

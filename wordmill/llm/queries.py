@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm import decontamination, merge_dropout, near_dedup, personal_data, quality_rules, secret_scan, spans, suffix_dedup, substring_dedup, token_counts
-from wordmill.session import ship_package
+from wordmill.llm.workers import prepare_workers
 from wordmill.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -25,7 +25,7 @@ def tokenizer_file(name: str) -> str:
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram token count and path score of every document, to size a training run."""
-    ship_package(spark)
+    prepare_workers(spark)
     vocabulary = token_counts.read_vocabulary(tokenizer_file(PIECE_MODEL))
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", token_counts.token_counts("text", vocabulary).alias("t")).select("doc_id", "t.*")
@@ -33,7 +33,7 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document under merge-dropout, and whether they decode to the exact text."""
-    ship_package(spark)
+    prepare_workers(spark)
     vocabulary = merge_dropout.read_vocabulary(tokenizer_file(PIECE_MODEL))
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     encoded = docs.select("doc_id", "text", merge_dropout.encode("text", "doc_id", vocabulary).alias("ids"))
@@ -50,7 +50,7 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, data_dir, "documents")
     references = quality_rules.language_references(docs)
     return docs.select("doc_id", quality_rules.quality_report("text", references).alias("q")).select("doc_id", "q.*")
@@ -72,7 +72,7 @@ def span_report(docs: DataFrame, base: Column, found: Column, base_kinds: tuple[
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials found in every document."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, data_dir, "documents")
     found = secret_scan.secret_spans("text")
     return span_report(docs, spans.of_kinds(found, *secret_scan.BASE_KINDS), found, secret_scan.BASE_KINDS)
@@ -90,7 +90,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document; the tagger learns from the patterns' spans in a sample of them."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, data_dir, "documents")
     by_pattern = personal_data.personal_spans("text")
     weights = personal_data.train(docs.select("text", by_pattern.alias("spans")))

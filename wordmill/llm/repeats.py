@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.hashing import U64, gathered, mixed, rolling, slices, sliding_minimum, text_bytes
-from wordmill.session import ship_package
+from wordmill.llm.workers import prepare_workers
 
 BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 1 << 17
@@ -172,7 +172,7 @@ def _sent_runs(method: Method, n_buckets: int):
         new = np.ones(len(chosen), bool)
         new[1:] = (codes[1:] != codes[:-1]) | (identities[1:] != identities[:-1])
         heads = np.flatnonzero(new)
-        last_docs = docs[np.append(heads[1:], len(docs)) - 1]
+        last_docs = docs[np.append(heads[1:], len(docs))[:len(heads)] - 1]
         chosen = chosen[heads]
         content, offsets = gathered(text_bytes(texts["text"])[0], begin[chosen], end[chosen])
         buckets, bounds = _by_bucket(codes[heads])
@@ -265,7 +265,7 @@ def without_repeats(docs: DataFrame, method: Method, doc_id: str = "doc_id", tex
     from pyspark.sql.types import StructType
 
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     given = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     size = given.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     n = max(math.ceil(size / BLOCK_BYTES), spark.sparkContext.defaultParallelism)

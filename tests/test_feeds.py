@@ -147,3 +147,27 @@ def test_read_json_lines_files_keeps_corrupt_rows(spark, tmp_path):
     by_text = {(r["text"], r["_corrupt_record"]) for r in rows}
     assert (None, "{oops") in by_text and ("a", None) in by_text and (None, None) in by_text
     assert len(rows) == 3
+
+
+def test_text_after_the_object_is_an_error(spark):
+    """Made-up lines, most of them damaged on purpose."""
+    from wordmill.sources.json_lines import scan_json_lines, validate_json_lines
+    good = ['{"id":1,"text":"a"}', ' {"id":2,"text":"b } ] {"} ', '{"id":3,"text":"c","meta":{"x":[1]}}']
+    bad = ['{"id":1,"text":"a"}}', '{"id":1,"text":"a"} {"x":1}', '{"id":1,"text":"a"} junk', '{"id":1,"text":"a"}]', '{"id":1,"text":"a"} ] [',
+           '{"id":1,"text":"a"},{"id":2}', '{"id":1,"text":"a"},"x":1', '{oops']
+    lines = spark.createDataFrame(list(enumerate(good + bad)), "line_id long, line string")
+    reasons = {r.line_id: r.reason for r in validate_json_lines(lines).collect()}
+    assert [reasons[i] for i in range(len(good + bad))] == [None] * len(good) + ["invalid_json"] * len(bad)
+    corrupt = {r.line_id: r.corrupt for r in scan_json_lines(lines).collect()}
+    assert [corrupt[i] for i in range(len(good + bad))] == [False] * len(good) + [True] * len(bad)
+
+
+def test_every_settings_row_is_compared(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from wordmill.plans.feature_jobs import compare_runs, run_configured_tfidf
+    spark.read.parquet(f"{sf0001}/web_docs.parquet").limit(20).write.parquet(f"{tmp_path}/web_docs.parquet")
+    one = spark.read.parquet(f"{sf0001}/run_configs.parquet").orderBy("config_id").limit(1).drop("config_id").withColumn("vectorizer", F.lit("word2vec"))
+    one.crossJoin(spark.range(10_050).select(F.col("id").cast("int").alias("config_id"))).write.parquet(f"{tmp_path}/run_configs.parquet")
+    assert compare_runs(spark, str(tmp_path)).count() == 10_050
+    assert run_configured_tfidf(spark, str(tmp_path)).count() == 0

@@ -177,20 +177,12 @@ def tfidf_nearest_documents(spark: SparkSession, data_dir: str, query_id: int |
 
 # --- settings-driven runs ---------------------------------------------------------
 
-def _configs(spark: SparkSession, data_dir: str) -> list:
-    """The run settings table: a fixed handful of rows that drives plan shapes."""
-    configs = read_table(spark, data_dir, "run_configs").orderBy("config_id").limit(10_000).collect()
-    return configs
-
-
 def run_configured_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed TF-IDF for every 'hashing_tfidf' row of the settings table."""
     docs = load_corpus(spark, data_dir).persist()
     try:
-        parts = []
-        for c in _configs(spark, data_dir):
-            if c["vectorizer"] != "hashing_tfidf":
-                continue
+        parts = [spark.createDataFrame([], "config_id int, doc_id bigint, bucket int, tf double, weight double")]
+        for c in read_table(spark, data_dir, "run_configs").where("vectorizer = 'hashing_tfidf'").orderBy("config_id").collect():
             settings = FlowSettings(c["name"], c["tokenizer"], int(c["num_features"]), c["split_pattern"])
             entries, _, _ = tfidf_flow(spark, docs, settings, folder=f"configured/{c['config_id']}")
             parts.append(entries.select(F.lit(c["config_id"]).cast("int").alias("config_id"), "*"))
@@ -209,22 +201,17 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     count needs only ids and the vocabulary is a set of terms, so neither
     shuffles texts: replays cannot add a term.
     """
-    configs = _configs(spark, data_dir)
+    configs = read_table(spark, data_dir, "run_configs").withColumn(
+        "pattern", F.when(F.col("tokenizer") == "regex", F.coalesce("split_pattern", F.lit(REGEX_SPLIT))))
     rows_with_text = read_web_docs(spark, data_dir).where(F.col("text").isNotNull())
     n_docs = rows_with_text.select("doc_id").distinct().count()
-    vocab = {}
-    for c in configs:
-        key = (c["tokenizer"], c["split_pattern"] if c["tokenizer"] == "regex" else None)
-        if key not in vocab:
-            prepared = filtered_tokens(rows_with_text.select("doc_id", "text"), key[0], key[1] or REGEX_SPLIT)
-            terms = prepared.select(F.explode("filtered_tokens").alias("word")).where(F.length("word") >= 2)
-            vocab[key] = terms.distinct().count()
-    rows = []
-    for c in configs:
-        key = (c["tokenizer"], c["split_pattern"] if c["tokenizer"] == "regex" else None)
-        nf = c["num_features"]
-        rows.append((c["config_id"], c["name"], c["tokenizer"], c["vectorizer"], c["classifier"], nf,
-                     int(n_docs), int(vocab[key]), None if nf is None else nf < vocab[key]))
-    schema = ("config_id int, name string, tokenizer string, vectorizer string, classifier string, "
-              "num_features int, n_docs bigint, vocab_size bigint, collisions_expected boolean")
-    return spark.createDataFrame(rows, schema)
+    sizes = []
+    for tokenizer, pattern in configs.select("tokenizer", "pattern").distinct().collect():
+        prepared = filtered_tokens(rows_with_text.select("doc_id", "text"), tokenizer, pattern or REGEX_SPLIT)
+        terms = prepared.select(F.explode("filtered_tokens").alias("word")).where(F.length("word") >= 2)
+        sizes.append((tokenizer, pattern or "", terms.distinct().count()))
+    vocabularies = spark.createDataFrame(sizes, "tokenizer string, pattern string, vocab_size bigint")
+    return configs.withColumn("pattern", F.coalesce("pattern", F.lit(""))).join(vocabularies, ["tokenizer", "pattern"]).select(
+        F.col("config_id").cast("int").alias("config_id"), "name", "tokenizer", "vectorizer", "classifier",
+        F.col("num_features").cast("int").alias("num_features"), F.lit(n_docs).cast("bigint").alias("n_docs"), "vocab_size",
+        (F.col("num_features") < F.col("vocab_size")).alias("collisions_expected"))

@@ -41,8 +41,9 @@ def read_vocabulary(model_path: str) -> dict[str, float]:
     """Pieces and scores of a SentencePiece model file with byte fallback.
 
     Only the driver reads the file.  A file of merge type holds minus the rank
-    of each piece; Zipf's law turns a rank into the log probability ``-ln(1 + rank)``.  Scores are rounded to 1/256, so that sums
-    are exact and equal paths tie exactly.
+    of each piece; Zipf's law turns a rank into the log probability
+    ``-ln(1 + rank)``.  Scores are rounded to 1/256, so that sums are exact and
+    equal paths tie exactly.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     ids = range(model.get_piece_size())

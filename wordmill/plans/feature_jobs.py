@@ -59,8 +59,8 @@ def tfidf_flow(spark: SparkSession, docs: DataFrame, settings: FlowSettings, wri
     the IDF fit, the weighting and the statistics.  The returned model holds
     every stage (tokenizer, stop words, hashing, IDF), ready to save and to
     apply to new documents.  With ``write`` the long-form table and the
-    statistics row go to the flow's folder, replacing an earlier run's
-    output, and are returned read back from there.
+    statistics row go to the flow's folder and are returned read back from
+    there.
     """
     stages = tf.tfidf_stages(settings.tokenizer, settings.num_features, settings.pattern)
     tokenizer, remover, hashing, idf = stages

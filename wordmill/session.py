@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import posixpath
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,27 +48,49 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """Folder for a named result table owned by this library.
-
-    Result tables live under ``<shared>/wordmill/`` and are replaced when a
-    job runs again, so a rerun gives the same tables.
-    """
+    """Folder for a named result table owned by this library, under ``<shared>/wordmill/``."""
     return posixpath.join(shared_dir(spark), "wordmill", *parts)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder that belongs to this process only (unique per run)."""
-    return posixpath.join(shared_dir(spark), "wordmill-scratch", _RUN_ID, f"{name}-{uuid.uuid4().hex[:8]}")
+    return _own(posixpath.join(shared_dir(spark), "wordmill-scratch", _RUN_ID, f"{name}-{uuid.uuid4().hex[:8]}"))
+
+
+# folders that this process made up and writes: never one that a caller, a setting or the data named
+_OWN: set[str] = set()
+# newest written table of every output path in this process
+_NEWEST: dict[str, str] = {}
+
+
+def _own(path: str) -> str:
+    _OWN.add(path)
+    return path
+
+
+def new_version(path: str) -> str:
+    """A fresh folder under ``path``, named by time and process, so no run overwrites another's result."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    _NEWEST[path] = _own(posixpath.join(path, f"{stamp}-{_RUN_ID}-{uuid.uuid4().hex[:8]}"))
+    return _NEWEST[path]
+
+
+def newest_version(path: str) -> str:
+    """The folder that this process wrote last under ``path``."""
+    return _NEWEST[path]
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` (replacing an earlier run's output) and read it back.
+    """Write ``df`` to a new version folder under ``path`` and read it back.
 
     Reading back cuts the lineage: later stages start from files in the
-    shared folder instead of recomputing upstream shuffles.
+    shared folder instead of recomputing upstream shuffles.  Results of
+    earlier runs, over this or other data, stay readable until
+    ``remove_written_tables``.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    target = new_version(path)
+    df.write.mode("errorifexists").format(fmt).save(target)
+    return df.sparkSession.read.format(fmt).load(target)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -78,6 +101,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def remove_written_tables(spark: SparkSession) -> int:
+    """Delete the result and scratch tables that this process wrote; returns how many there were.
+
+    DataFrames read from them can't be used afterwards.  Tables of other
+    processes stay.
+    """
+    removed = 0
+    for path in sorted(_OWN):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        removed += folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _OWN.clear()
+    _NEWEST.clear()
+    return removed
+
+
 _SHIPPED: set[int] = set()
 
 

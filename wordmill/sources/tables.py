@@ -14,13 +14,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_version(spark: SparkSession, data_dir: str, name: str) -> int:
-    """A number that changes when the table's files change: a hash of their paths, sizes and times."""
-    files = read_table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    version = files.distinct().agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time") % F.lit(1 << 40)))
-    return version.head()[0] or 0
-
-
 def read_web_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled documents, spread over the session's parallelism when they arrive in fewer splits.
 
@@ -80,7 +73,3 @@ def documents(web_docs: DataFrame, columns: tuple[str, ...] = ("doc_id", "text")
     """One row per ``doc_id``, null texts included (for crawl bookkeeping)."""
     cols = list(dict.fromkeys(["doc_id", *columns]))
     return web_docs.select(*cols).dropDuplicates(["doc_id"])
-
-
-def load_corpus(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
-    return corpus(read_table(spark, data_dir, "web_docs"), columns)

@@ -171,3 +171,9 @@ def test_every_settings_row_is_compared(spark, sf0001, tmp_path):
     one.crossJoin(spark.range(10_050).select(F.col("id").cast("int").alias("config_id"))).write.parquet(f"{tmp_path}/run_configs.parquet")
     assert compare_runs(spark, str(tmp_path)).count() == 10_050
     assert run_configured_tfidf(spark, str(tmp_path)).count() == 0
+
+
+def test_scanned_numbers_keep_their_digits(spark):
+    lines = [(1, '{"id":1,"text":1.50}'), (2, '{"text" : 1e3}'), (3, '{"text":"1.50"}'), (4, "{'text':-0.10}"), (5, '{"text":7}')]
+    rows = scan_json_lines(spark.createDataFrame(lines, "line_id long, line string")).orderBy("line_id").collect()
+    assert [r.text for r in rows] == ["1.50", "1e3", "1.50", "-0.10", "7"]

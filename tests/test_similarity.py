@@ -147,3 +147,58 @@ def test_tfidf_nearest_documents_brute_force(spark, sf0001):
     assert [d for _, d, _ in got] == [d for _, d in scores]
     for (_, d, s), (want, _) in zip(got, scores):
         assert round(s, 6) == want
+
+
+def test_forest_joins_the_same_rows_with_fewer_links(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((6, 10))
+    rows = [(i, (centres[i % 6] + 0.02 * rng.standard_normal(10)).tolist()) for i in range(300)]
+    vectors = spark.createDataFrame(rows, "doc_id long, vector array<double>")
+    pairs = sim.blocked_threshold_pairs(vectors, 0.95, block_rows=70)
+    links = sim.blocked_threshold_pairs(vectors, 0.95, block_rows=70, forest=True).persist()
+    n_tiles = 5 * 6 // 2
+    assert links.count() < n_tiles * 140 < pairs.count()
+    found = [{r.node: r.component for r in connected_components(e, "doc_a", "doc_b").collect()} for e in (pairs, links)]
+    assert found[0] == found[1] and len(set(found[0].values())) == 6
+
+
+def _store_vectors(spark, folder, rows):
+    import datetime as dt
+    made = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([(d, m, v, made) for d, m, v in rows], "doc_id long, model string, vector array<double>, made_at timestamp"
+                          ).write.parquet(f"{folder}/doc_vectors.parquet")
+
+
+def test_many_equal_vectors_form_one_cluster(spark, tmp_path):
+    from wordmill.plans.vector_jobs import near_duplicate_clusters
+    same, other, zero = [1.0] + [0.5] * 99, [-1.0] + [0.5] * 99, [0.0] * 100
+    _store_vectors(spark, tmp_path, [(i, "w2v-100-a", same) for i in range(3000)] + [(5000, "w2v-100-a", other), (5001, "w2v-100-a", zero)]
+                   + [(5002, "w2v-100-a", [float("nan")] * 100)])
+    rows = near_duplicate_clusters(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(3000))
+    assert {(r.cluster_id, r.cluster_size) for r in rows} == {(0, 3000)}
+
+
+def test_model_agreement_matches_brute_force(spark, tmp_path):
+    from wordmill.plans.vector_jobs import model_agreement
+    rng = np.random.default_rng(8)
+    stored = {m: {d: rng.standard_normal(100) for d in ids} for m, ids in (("w2v-100-a", range(40)), ("w2v-100-b", range(5, 45)))}
+    _store_vectors(spark, tmp_path, [(d, m, v.tolist()) for m, vs in stored.items() for d, v in vs.items()])
+
+    def nearest(vectors, d):
+        cosine = {e: round(float(vectors[d] @ v / np.linalg.norm(vectors[d]) / np.linalg.norm(v)), 6) for e, v in vectors.items()}
+        return set(sorted((e for e in range(5, 40) if e != d), key=lambda e: (-cosine[e], e))[:5])
+
+    common = {d: len(nearest(stored["w2v-100-a"], d) & nearest(stored["w2v-100-b"], d)) for d in range(5, 40)}
+    rows = model_agreement(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_common, r.overlap) for r in rows} == {d: (n, n / 5) for d, n in common.items()}
+    itself = model_agreement(spark, str(tmp_path), ("w2v-100-a", "w2v-100-a")).collect()
+    assert len(itself) == 40 and all(r.overlap == 1 for r in itself)
+
+
+def test_characteristic_terms_of_clusters(spark):
+    from wordmill.plans.vector_jobs import characteristic_terms
+    corpus = spark.createDataFrame([(1, "red apple apple"), (2, "red pear"), (3, "blue pear x"), (4, None), (5, "not clustered")], "doc_id long, text string")
+    clusters = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "doc_id long, cluster int")
+    rows = characteristic_terms(clusters, corpus, 2).orderBy("cluster", "rank").collect()
+    assert [tuple(r) for r in rows] == [(0, 1, "red", 1.0, 2), (0, 2, "apple", 0.5, 2), (1, 1, "blue", 1.0, 1), (1, 2, "pear", 0.5, 1)]

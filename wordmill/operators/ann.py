@@ -27,6 +27,9 @@ from wordmill.session import materialize, ship_package
 from wordmill.operators.similarity import _stack, blocked_threshold_pairs, blocked_top_k, top_k_by_similarity
 
 
+FIT_ROWS_PER_LIST = 256  # the centres are fitted on a sample of this size; every vector is filed
+
+
 def simhash_band_keys(vector: str | Column, dim: int, bands: int = 16, bits: int = 10, seed: int = 7) -> Column:
     """``array<bigint>`` of ``bands`` keys, each packing ``bits`` hyperplane signs."""
     planes = np.random.default_rng(seed).standard_normal((bands * bits, dim))
@@ -44,16 +47,16 @@ def simhash_band_keys(vector: str | Column, dim: int, bands: int = 16, bits: int
     return keys(F.col(vector) if isinstance(vector, str) else vector)
 
 
-def band_layout(n: int, threshold: float, recall: float = 0.99, bucket_rows: int = 1000,
-                min_bits: int = 10, max_bits: int = 30) -> tuple[int, int]:
+def band_layout(n: int, threshold: float, recall: float = 0.99, bucket_rows: int = 1000) -> tuple[int, int]:
     """``(bands, bits)`` so buckets hold about ``bucket_rows`` vectors and pairs at the threshold are found.
 
+    ``bits`` is log2(1 + n / bucket_rows), rounded up, at every size.
     With ``bits`` hyperplanes per band a pair at angle theta shares a band key
     with probability p = (1 - theta/pi) ** bits; ``bands`` is chosen so that
     1 - (1 - p) ** bands >= ``recall`` for a pair exactly at the threshold
     (closer pairs are found more often).
     """
-    bits = min(max_bits, max(min_bits, math.ceil(math.log2(max(n, 1) / bucket_rows)) if n > bucket_rows else min_bits))
+    bits = math.ceil(math.log2(1 + max(n, 1) / bucket_rows))
     p_bit = 1.0 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
     p_band = p_bit ** bits
     bands = max(1, math.ceil(math.log(1.0 - recall) / math.log(1.0 - p_band)))
@@ -80,14 +83,12 @@ def lsh_threshold_pairs(vectors: DataFrame, threshold: float, dim: int = 100, ba
     return pairs.groupBy("doc_a", "doc_b").agg(F.max("similarity").alias("similarity"))
 
 
-def default_lists(n: int, max_lists: int = 4096) -> tuple[int, int]:
+def default_lists(n: int) -> tuple[int, int]:
     """Inverted lists and lists probed per query for ``n`` vectors.
 
-    About sqrt(n) lists, at most ``max_lists``: every KMeans iteration costs
-    n x lists x width, so very large collections get longer lists (which the
-    tiled scoring cuts into bounded blocks) rather than more centres.
+    sqrt(n) lists at every size, so a query scans about n_probe x sqrt(n) vectors.
     """
-    n_lists = max(1, min(max_lists, math.ceil(math.sqrt(n))))
+    n_lists = max(1, math.ceil(math.sqrt(n)))
     n_probe = min(n_lists, max(8, math.ceil(math.sqrt(n_lists))))
     return n_lists, n_probe
 
@@ -98,7 +99,8 @@ def ivf_top_k(queries: DataFrame, candidates: DataFrame, n_lists: int | None = N
 
     ``queries``: ``(model, query_id, q_vector, k)``; ``candidates``:
     ``(model, doc_id, vector)``.  For each model, KMeans on the unit-length
-    candidates gives ``n_lists`` centres (default about sqrt(n)); each
+    candidates, or on a sample of about ``FIT_ROWS_PER_LIST`` for each list
+    where there are more, gives ``n_lists`` centres (default about sqrt(n)); each
     candidate is filed under its nearest centre and each query scans its
     ``n_probe`` nearest lists.  All models are then searched in one tiled
     pass.  Returns ``(model, query_id, doc_id, similarity, rank)``.
@@ -114,7 +116,7 @@ def ivf_top_k(queries: DataFrame, candidates: DataFrame, n_lists: int | None = N
         lists = min(n_lists or d_lists, n)
         part = unit.where(F.col("model") == model_name)
         km = KMeans(k=lists, seed=seed, maxIter=10, tol=1e-4, initMode="random", featuresCol="features",
-                    predictionCol="list_id").fit(part)
+                    predictionCol="list_id").fit(part.sample(min(1.0, FIT_ROWS_PER_LIST * lists / n), seed))
         centres[model_name] = (np.stack([np.asarray(c, dtype=np.float64) for c in km.clusterCenters()]),
                                min(n_probe or d_probe, len(km.clusterCenters())))
         filed_parts.append(km.transform(part).select("model", "doc_id", "vector",

@@ -16,6 +16,7 @@ inverted list) is cut into more tiles instead of landing in one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,8 @@ from wordmill.session import materialize, ship_package
 def latest_vectors(doc_vectors: DataFrame, model: str | None = None, width: int = 100) -> DataFrame:
     """``(model, doc_id, vector)``: the vector with the latest ``made_at`` per (model, doc_id).
 
-    A document is left out when that vector is null or not ``width`` wide, or
-    when rows tied on the latest ``made_at`` disagree.  One aggregation (with
+    A document is left out when that vector is null, not ``width`` wide or
+    has an element that is null or not finite, or when rows tied on the latest ``made_at`` disagree.  One aggregation (with
     map-side partial aggregation, so a hot key costs no more than any other)
     keeps both the largest and the smallest vector at the latest time; they
     are equal exactly when the tied rows agree.
@@ -47,6 +48,7 @@ def latest_vectors(doc_vectors: DataFrame, model: str | None = None, width: int
         & F.col("lo.vector").isNotNull()
         & (F.col("hi.vector") == F.col("lo.vector"))
         & (F.size("hi.vector") == width)
+        & F.forall("hi.vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     ).select("model", "doc_id", F.col("hi.vector").alias("vector"))
 
 
@@ -123,7 +125,8 @@ def _best_k(sims: np.ndarray, ids: np.ndarray, k: int, digits: int = 6) -> np.nd
 
 
 def _scan_clustered(keys: list[str], solve):
-    """mapInPandas body: rows arrive clustered and sorted by ``keys``; call ``solve`` once per key.
+    """mapInPandas body: rows arrive clustered and sorted by ``keys``; call ``solve`` once per key
+    and pass on the frames that it yields.
 
     Batches are buffered only until the key changes, so a task holds one
     tile's rows at a time, never its whole partition.
@@ -142,14 +145,10 @@ def _scan_clustered(keys: list[str], solve):
             done = frame[~is_last]
             if len(done):
                 for _, tile in done.groupby(keys, sort=False, dropna=False):
-                    res = solve(tile)
-                    if res is not None and len(res):
-                        yield res
+                    yield from solve(tile)
         if pending is not None and len(pending):
             for _, tile in pending.groupby(keys, sort=False, dropna=False):
-                res = solve(tile)
-                if res is not None and len(res):
-                    yield res
+                yield from solve(tile)
     return scan
 
 
@@ -213,7 +212,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
         c_pdf = tile[tile["side"] == 0]
         q_pdf = tile[tile["side"] == 1]
         if c_pdf.empty or q_pdf.empty:
-            return None
+            return
         c_mat = _stack(c_pdf["vector"].values)
         c_ids = c_pdf["id"].to_numpy(dtype=np.int64)
         q_ids_all = q_pdf["id"].to_numpy(dtype=np.int64)
@@ -231,13 +230,13 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
                 out_s.append(sims[i][best])
         n = sum(len(x) for x in out_q)
         if n == 0:
-            return None
+            return
         first = tile.iloc[0]
         data = {c: pd.Series([first[c]] * n, dtype=object) for c in g}
         data["query_id"] = np.concatenate(out_q)
         data["doc_id"] = np.concatenate(out_d)
         data["similarity"] = np.concatenate(out_s)
-        return pd.DataFrame(data)
+        yield pd.DataFrame(data)
 
     local = clustered.mapInPandas(_scan_clustered(keys, solve), schema)
     ks = queries.select(*g, "query_id", "k")
@@ -246,25 +245,36 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     return out.drop("scope") if group == () else out
 
 
-def _pairs_in_tile(a_ids, a_mat, b_ids, b_mat, same: bool, threshold: float) -> pd.DataFrame | None:
-    outs = []
+def _pairs_in_tile(a_ids, a_mat, b_ids, b_mat, same: bool, threshold: float, forest: bool) -> Iterator[pd.DataFrame]:
+    """Pairs of a tile, a few hundred rows of ``a`` at a time; with ``forest`` only those that join two trees."""
+    ids, at = np.unique(np.concatenate([a_ids, b_ids]), return_inverse=True)
+    at_a, at_b, tree = at[:len(a_ids)], at[len(a_ids):], np.arange(len(ids))
     for start in range(0, len(a_ids), 512):
         sims = _cosine_matrix(a_mat[start:start + 512], b_mat)
         ids_a = a_ids[start:start + 512]
         keep = sims >= threshold
         keep &= (ids_a[:, None] < b_ids[None, :]) if same else (ids_a[:, None] != b_ids[None, :])
+        if forest:
+            for i in np.flatnonzero(keep.any(axis=1)):
+                own, hits = tree[at_a[start + i]], np.flatnonzero(keep[i])
+                others, first = np.unique(tree[at_b[hits]], return_index=True)
+                keep[i] = False
+                keep[i, hits[first[others != own]]] = True
+                if (others != own).any():
+                    tree[np.isin(tree, others)] = own
         ii, jj = np.nonzero(keep)
         if len(ii):
             x, y = ids_a[ii], b_ids[jj]
-            outs.append(pd.DataFrame({"doc_a": np.minimum(x, y), "doc_b": np.maximum(x, y),
-                                      "similarity": sims[ii, jj]}))
-    return pd.concat(outs, ignore_index=True) if outs else None
+            yield pd.DataFrame({"doc_a": np.minimum(x, y), "doc_b": np.maximum(x, y), "similarity": sims[ii, jj]})
 
 
 def blocked_threshold_pairs(vectors: DataFrame, threshold: float, group: tuple[str, ...] = (),
-                            block_rows: int = 20000) -> DataFrame:
+                            block_rows: int = 20000, forest: bool = False) -> DataFrame:
     """Every pair ``doc_a < doc_b`` within a group with cosine >= ``threshold``.
 
+    With ``forest`` each tile returns only pairs that join rows not yet joined
+    through others: fewer than its rows, with the same connected components.
+
     ``vectors``: ``(*group, doc_id, vector)``.  Zero vectors pair with
     nothing; groups of one row are dropped before any shuffle of vectors.
     Each group is cut into tiles of about ``block_rows`` rows; a row of tile
@@ -302,9 +312,8 @@ def blocked_threshold_pairs(vectors: DataFrame, threshold: float, group: tuple[s
         lo, hi = int(tile["lo"].iloc[0]), int(tile["hi"].iloc[0])
         a = tile[tile["block"] == lo]
         b = tile[tile["block"] == hi] if hi != lo else a
-        if a.empty or b.empty:
-            return None
-        return _pairs_in_tile(a["doc_id"].to_numpy(np.int64), _stack(a["vector"].values),
-                              b["doc_id"].to_numpy(np.int64), _stack(b["vector"].values), hi == lo, threshold)
+        if len(a) and len(b):
+            yield from _pairs_in_tile(a["doc_id"].to_numpy(np.int64), _stack(a["vector"].values), b["doc_id"].to_numpy(np.int64),
+                                      _stack(b["vector"].values), hi == lo, threshold, forest)
 
     return clustered.mapInPandas(_scan_clustered(keys, solve), out_schema)

@@ -15,19 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_web_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawled documents, spread over the session's parallelism when they arrive in fewer splits.
+    """The crawled documents, in the scan's own splits unless ``spark.wordmill.inputPartitions`` is set.
 
     A table stored as one large row group is read by a single task, and
-    tokenizing runs where the rows are, before any shuffle.  When the scan
-    yields fewer partitions than the session can run at once, the rows are
-    dealt round-robin to that many partitions first.  Large tables arrive
-    in many splits and are left as they are.
+    tokenizing runs where the rows are, before any shuffle.  For such tables
+    set the option to the number of partitions to deal the rows to first.
     """
     df = read_table(spark, data_dir, "web_docs")
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    partitions = spark.conf.get("spark.wordmill.inputPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def corpus(web_docs: DataFrame, columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:

@@ -177,3 +177,17 @@ def test_scanned_numbers_keep_their_digits(spark):
     lines = [(1, '{"id":1,"text":1.50}'), (2, '{"text" : 1e3}'), (3, '{"text":"1.50"}'), (4, "{'text':-0.10}"), (5, '{"text":7}')]
     rows = scan_json_lines(spark.createDataFrame(lines, "line_id long, line string")).orderBy("line_id").collect()
     assert [r.text for r in rows] == ["1.50", "1e3", "1.50", "-0.10", "7"]
+
+
+def test_clean_up_removes_only_written_tables(spark, monkeypatch):
+    import os
+    from wordmill import session
+    monkeypatch.setattr(session, "_OWN", set())
+    monkeypatch.setattr(session, "_NEWEST", {})
+    path = session.output_path(spark, "clean-up-test")
+    spark.range(3).write.parquet(f"{path}/kept")
+    session.write_table(spark.range(5), path)
+    written = session.newest_version(path).removeprefix("file:")
+    assert os.path.exists(written)
+    assert session.remove_written_tables(spark) == 1
+    assert not os.path.exists(written) and spark.read.parquet(f"{path}/kept").count() == 3

@@ -56,6 +56,17 @@ def test_near_duplicates(spark, max_bucket):
     assert got == sorted(want + [(300, 300), (301, 301), (302, 302), (303, 303), (304, 303), (0, 0)])
 
 
+def test_near_duplicates_on_a_template(spark):
+    template = prose(1, 200)
+    rows = [(0, f"{template} {prose(999, 20)}")]
+    for i in range(1, 150):
+        own = prose(1000 + i, 20)
+        rows += [(i, f"{template} {own}"), (200 + i, f"{template} {own} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs, max_bucket=20).collect()}
+    assert got == {i: i % 200 for i, _ in rows}
+
+
 def test_benchmark_items(spark):
     item, other = prose(7, 40), prose(8, 25)
     docs = spark.createDataFrame([(1, prose(1, 90) + "\n" + item.upper() + " " + prose(2, 30)), (2, prose(3, 200)), (3, None), (4, ""),

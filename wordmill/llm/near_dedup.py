@@ -15,7 +15,11 @@ How it stays bounded:
   spanning forest, never all its pairs;
 * a bucket with more than ``MAX_BUCKET`` texts is split by the keys of the
   other bands (similar texts share most of them); what is still larger agrees
-  on nearly every draw and is dealt into parts that share the smallest id;
+  on nearly every draw and is dealt into parts that share the smallest id.
+  That links most of a large family at linear cost;
+* texts of such buckets that are still in different classes then meet on their
+  rarest shingles.  Two texts of the wanted similarity always share one of
+  these, so no pair is lost, while texts that share only a template seldom meet;
 * document frequencies are counted in ``2**20`` hash slots, so their table has
   a fixed size for any number of texts.
 
@@ -33,7 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.llm.hashing import U64, combined, mixed, rolling, slices, text_bytes, word_hashes, word_spans
@@ -171,6 +175,74 @@ def bounded_buckets(texts: DataFrame, most: int = MAX_BUCKET) -> DataFrame:
     return small.unionByName(dealt.unionByName(shared).distinct().select("doc_id", F.xxhash64("bucket", "part").alias("bucket")))
 
 
+def crowded_texts(texts: DataFrame, most: int = MAX_BUCKET) -> DataFrame:
+    """``(doc_id)`` of the texts that share a band with more than ``most - 1`` others."""
+    bands = texts.select("doc_id", F.posexplode("keys").alias("band", "key"))
+    crowded = bands.groupBy("band", "key").count().where(F.col("count") > most).select("band", "key")
+    return bands.join(crowded, ["band", "key"]).select("doc_id").distinct()
+
+
+def _rarest(idf: np.ndarray, threshold: float):
+    """The shingles on which a text must meet every similar one.
+
+    Shingles are ordered from rare to common, alike in all texts.  Two similar
+    texts have at least ``threshold`` of either's weight in common, and at least
+    ``2 * threshold / (1 + threshold)`` of the lighter one's.  So they share a
+    shingle before the point where less than that is left; ``leads`` marks
+    those that count for the lighter text.
+    """
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, bounds in _slices(batch):
+                hashes, text, weights = weighted(*shingles(data, bounds), idf)
+                order = np.lexsort([hashes, -idf[hashes % SLOTS], text])
+                hashes, text, weights = hashes[order], text[order], weights[order].astype(np.float64)
+                totals = np.bincount(text, weights, b - a)
+                left = (np.cumsum(totals)[text] - np.cumsum(weights) + weights) / totals[text] * (1 + 1e-5)
+                kept = left >= threshold
+                owner = pa.array(text[kept])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[kept].astype(np.int64)), batch["doc_id"].slice(a, b - a).take(owner),
+                     batch["component"].slice(a, b - a).take(owner), pa.array(left[kept] >= 2 * threshold / (1 + threshold))],
+                    ["shingle", "doc_id", "component", "leads"])
+
+    return rarest
+
+
+def rare_buckets(held: DataFrame, most: int = MAX_BUCKET) -> DataFrame:
+    """``(doc_id, bucket)``: texts of different components that share one of their rarest shingles.
+
+    Of two texts to compare, one leads and one is outside the largest
+    component.  Where more than ``most`` texts share a shingle, the fewer of
+    these two kinds are compared with all texts, part by part.
+    """
+    mark = F.xxhash64("doc_id") % F.lit(1 << 40)
+    families = held.groupBy("shingle", "component").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("smallest"), F.sum(mark).alias("texts"),
+        F.count_if("leads").alias("leaders"), F.sum(F.when(F.col("leads"), mark).otherwise(0)).alias("leading"))
+    sizes = families.groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.min("smallest").alias("smallest"), F.sum("texts").alias("texts"),
+        F.sum("leaders").alias("leaders"), F.sum("leading").alias("leading"),
+        (F.sum("n") - F.max("n")).alias("outside"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+    # of several shingles with the same texts, one
+    sizes = sizes.where("leaders > 0 and outside > 0").groupBy("n", "smallest", "texts", "leaders", "leading", "outside", "largest").agg(
+        F.min("shingle").alias("shingle"))
+
+    def parts(size: Column) -> Column:
+        return F.when(F.col("n") > most, F.ceil(size / max(most // 2, 1))).otherwise(1).cast("int")
+
+    def every(n_parts: str) -> Column:
+        return F.sequence(F.lit(0), F.col(n_parts) - 1)
+
+    sizes = sizes.select("shingle", "leaders", "outside", "largest", parts(F.col("n")).alias("n_all"),
+                         parts(F.least("leaders", "outside")).alias("n_few"))
+    few = F.when(F.col("leaders") <= F.col("outside"), F.col("leads")).otherwise(F.col("component") != F.col("largest"))
+    own_all, own_few = (F.pmod(F.xxhash64("doc_id"), n).cast("int") for n in ("n_all", "n_few"))
+    as_any = F.transform(every("n_few"), lambda i: F.xxhash64("shingle", own_all, i))
+    as_few = F.transform(every("n_all"), lambda i: F.xxhash64("shingle", i, own_few))
+    return held.join(sizes, "shingle").select("doc_id", F.explode(F.when(few, F.array_union(as_any, as_few)).otherwise(as_any)).alias("bucket"))
+
+
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per text and bucket with the text's shingle hashes."""
     for batch in batches:
@@ -230,11 +302,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, max_bu
     known = F.col("digest").isNotNull() & F.col("doc_id").isNotNull()
     texts = sketches.where(known).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"))
 
-    candidates = bounded_buckets(texts, max_bucket).groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
-    members = given.join(candidates.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "buckets")
-    links = members.mapInArrow(_shingled, "bucket long, doc_id long, shingles binary").groupBy("bucket").applyInArrow(
-        _linked(idf, threshold), "src long, dst long")
-    components = connected_components(links)
+    def similar(buckets: DataFrame) -> DataFrame:
+        candidates = buckets.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
+        members = given.join(candidates.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "buckets")
+        return members.mapInArrow(_shingled, "bucket long, doc_id long, shingles binary").groupBy("bucket").applyInArrow(
+            _linked(idf, threshold), "src long, dst long")
+
+    components = connected_components(similar(bounded_buckets(texts, max_bucket)))
+    crowded = crowded_texts(texts, max_bucket)
+    if not crowded.isEmpty():
+        apart = crowded.join(components, crowded["doc_id"] == components["node"], "left").select(
+            "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        held = materialize(given.join(apart, "doc_id").select("doc_id", "text", "component").mapInArrow(
+            _rarest(idf, threshold), "shingle long, doc_id long, component long, leads boolean"), "rare-shingles")
+        known_links = components.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        components = connected_components(known_links.unionByName(similar(rare_buckets(held, max_bucket))))
 
     classes = texts.join(components, texts["doc_id"] == components["node"], "left").select(
         "digest", F.coalesce("component", "doc_id").alias("class_id"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))

@@ -77,6 +77,15 @@ def test_benchmark_items(spark):
     assert decontamination.find_items(docs, items.limit(0)).count() == decontamination.find_items(docs.limit(0), items).count() == 0
 
 
+def test_near_copy_of_a_repeated_benchmark_item(spark):
+    words = prose(7, 60).split()
+    copy = " ".join([*words[:30], "changed", *words[31:]])
+    docs = spark.createDataFrame([(1, f"{prose(1, 50)} {copy} {prose(2, 30)}")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, " ".join(words)) for i in range(3)], "item_id long, text string")
+    found = {r.item_id: (r.first_word, round(r.similarity, 3)) for r in decontamination.find_items(docs, items).collect()}
+    assert found == {i: (50, round(51 / 61, 3)) for i in range(3)}
+
+
 def test_pipeline_stages(spark, tmp_path):
     item, base = prose(7, 40), prose(20, 150)
     texts = [prose(30 + i, 200) for i in range(8)] + [base, base, base + " end", prose(40, 80) + " " + item, "short", None, prose(41, 90) + " mail me@mail.example.org"]

@@ -12,7 +12,9 @@ DataFrame functions:
    at most ``RADIUS`` bits agree on one block at least, so a join on window
    size and block finds all of them;
 4. the weighted Jaccard similarity of the shingles decides.  A shingle weighs
-   its count, divided by the number of items that hold it.
+   its count, divided by the number of different item texts that hold it.  One
+   that no item holds weighs as much as the item's average shingle, so that an
+   edit costs the same whether or not other items resemble this one.
 
 Words are lower-cased runs of characters other than ASCII white space.  Null
 or empty texts match nothing, and neither do items of fewer than five words.
@@ -109,14 +111,16 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
     key = ["doc_id", "item_id", "first_word", "n_words"]
     near = near.groupBy(*key).agg(F.any_value("shingles").alias("shingles"), F.any_value("item_shingles").alias("item_shingles"))
 
-    weights = wanted.select("item_id", F.explode(F.array_distinct("item_shingles")).alias("shingle")).groupBy("shingle").agg(
+    weights = wanted.dropDuplicates(["words"]).select(F.explode(F.array_distinct("item_shingles")).alias("shingle")).groupBy("shingle").agg(
         (1 / F.count("*")).alias("weight"))
     sides = near.select(*key, F.explode(F.concat(
         F.transform("shingles", lambda s: F.struct(s.alias("shingle"), F.lit(1).alias("here"), F.lit(0).alias("there"))),
         F.transform("item_shingles", lambda s: F.struct(s.alias("shingle"), F.lit(0).alias("here"), F.lit(1).alias("there"))))).alias("s"))
     counts = sides.select(*key, "s.*").groupBy(*key, "shingle").agg(F.sum("here").alias("here"), F.sum("there").alias("there"))
-    weight = F.coalesce("weight", F.lit(1.0))
+    average = F.sum(F.col("there") * F.col("weight")) / F.sum("there")
+    foreign = F.sum(F.when(F.col("weight").isNull(), F.col("here")).otherwise(0))
     similar = counts.join(weights, "shingle", "left").groupBy(*key).agg(
-        (F.sum(F.least("here", "there") * weight) / F.sum(F.greatest("here", "there") * weight)).alias("similarity"))
+        (F.sum(F.least("here", "there") * F.col("weight"))
+         / (F.sum(F.greatest("here", "there") * F.col("weight")) + foreign * average)).alias("similarity"))
     best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.struct("similarity", -F.col("first_word")))
     return similar.where(F.col("similarity") >= threshold).groupBy("doc_id", "item_id").agg(best.alias("w")).select("doc_id", "item_id", "w.*")

@@ -1,14 +1,12 @@
-"""Byte-level de-duplication by prefix-free parsing.
+"""Byte-level de-duplication by phrases cut at the same places in every copy.
 
 Every byte covered by a 50-byte string that also starts in a document with a
 smaller id is removed.  The smallest rolling hash among the 16-byte grams of a
-window acts as trigger and cuts texts into phrases, at the same places in
-every copy of a passage.  Equal phrases are kept once (the *dictionary*); the
-*parse* says which documents hold which phrase.  A suffix order of the
-dictionary, to the depth of a window, puts equal windows together, and the parse gives each its earliest document.  Phrases overlap by
-a window less one byte, so the order within the dictionary is the order of the
-corpus to that depth, and highly repetitive text is sorted once, not once per
-copy.
+window cuts texts into phrases, at the same places in every copy of a passage.
+Phrases with the same smallest gram meet in one bucket, where equal phrases
+are kept once and their 50-byte windows are sorted, so equal windows stand
+together and take their earliest document.  There is no suffix order of the
+whole corpus: equal windows always meet in one bucket, and that is enough.
 
 A null text is empty; matches never cross documents.  Removing bytes may cut a
 character in two, so the kept part is returned as bytes.

@@ -59,3 +59,19 @@ def test_empty_table_and_missing_ids(spark):
     text = " ".join(f"word{i}" for i in range(30))
     docs = spark.createDataFrame([(None, text), (7, text)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()} == {7: 0, None: 30}  # no id: the last document
+
+
+def test_periodic_text_in_another_phase(spark):
+    """Runs with the same windows in another order are told apart."""
+    letters, words = "ABC" * 40, ["red", "green", "blue"] * 20
+    rows = [(0, letters[:50]), (1, letters[1:59]), (2, letters[:58]), (3, letters[2:70])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_bytes(docs).collect()}
+    gone = expected([(d, t) for d, t in rows], 50)
+    assert got == {d: "".join(c for c, g in zip(t, cut) if not g) for (d, t), cut in zip(rows, gone)}
+
+    rows = [(0, words[:13]), (1, words[1:20]), (2, words[:20]), (3, words[2:31])]
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in rows], "doc_id long, text string")
+    got = {r.doc_id: r.kept for r in remove_repeated_passages(docs).collect()}
+    gone = expected(rows, 13)
+    assert got == {d: " ".join(w for w, g in zip(t, cut) if not g) for (d, t), cut in zip(rows, gone)}

@@ -42,6 +42,8 @@ from wordmill.llm.workers import prepare_workers
 BLOCK_BYTES = 4 << 20
 SLICE_BYTES = 1 << 17
 LAST_ID = np.iinfo(np.int64).max
+_STEP = U64(0x9E3779B97F4A7C15)
+_STEP_BACK = U64(pow(int(_STEP), -1, 1 << 64))  # undoes one multiplication by _STEP
 
 
 @dataclass
@@ -97,9 +99,15 @@ class Method:
         running = np.concatenate([[0], np.cumsum(within)])
         ends = np.append(first[1:], len(within))
         size = running[ends] - running[first]
-        sums = np.concatenate([[U64(0)], np.cumsum(mixed(rolling(tokens.hashes, self.width)), dtype=U64)])
+        # a run's identity is a polynomial of its window hashes, so their order counts
+        places = np.arange(len(within))
+        powers = np.multiply.accumulate(np.where(places > 0, _STEP, U64(1)))
+        windows = mixed(rolling(tokens.hashes, self.width)) * powers
+        sums = np.concatenate([[U64(0)], np.cumsum(windows, dtype=U64)])
+        back = np.multiply.accumulate(np.where(places > 0, _STEP_BACK, U64(1)))
+        identity = (sums[first + size] - sums[first]) * back[first]
         return Runs(first, size, np.searchsorted(tokens.bounds, first, "right") - 1,
-                    mixed(smallest[first]), mixed(sums[first + size] - sums[first] + size.astype(U64)))
+                    mixed(smallest[first]), mixed(identity + size.astype(U64)))
 
 
 def _parts(method: Method, table: pa.Table):

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm import decontamination, merge_dropout, near_dedup, personal_data, quality_rules, secret_scan, spans, suffix_dedup, substring_dedup, token_counts
+from wordmill.llm import decontamination, merge_dropout, near_dedup, personal_data, quality_rules, secret_scan, simhash, spans, suffix_dedup, substring_dedup, token_counts
 from wordmill.llm.workers import prepare_workers
 from wordmill.sources.tables import read_table
 
@@ -95,3 +95,9 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     by_pattern = personal_data.personal_spans("text")
     weights = personal_data.train(docs.select("text", by_pattern.alias("spans")))
     return span_report(docs, by_pattern, personal_data.personal_spans("text", weights), personal_data.KINDS)
+
+
+def linked_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the documents it is linked to by the smallest id."""
+    found = simhash.simhash_components(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

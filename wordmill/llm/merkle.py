@@ -219,8 +219,9 @@ def prove(rows: DataFrame, keep: list[str], group: str, order: str, digest: str,
     tiers = _tiers(leaves, tier)
     subroots = _numbered(_roots(tiers, tier).select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), "name")
     top = _tiers(subroots, tier)
-    root = _roots(top, tier).first()
-    start = rows.sparkSession.range(1).select(F.lit("").alias("tree"), F.lit(b"").alias("above"), F.lit(b"").alias("subroot"))
+    roots = _roots(top, tier)
+    root = roots.first()
+    start = roots.select("tree", F.lit(b"").alias("above"), F.lit(b"").alias("subroot"))
     upper = _continued(top, start, tier).mapInArrow(_paths(tier), PATHS).select("number", "above")
     above = subroots.join(upper, "number").select(F.col("name").alias("tree"), "above", F.col("digest").alias("subroot"))
 

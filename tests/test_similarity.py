@@ -129,7 +129,8 @@ def test_number_rows_is_gap_free_in_key_order(spark):
 
 
 def test_tfidf_nearest_documents_brute_force(spark, sf0001):
-    from wordmill.plans.feature_jobs import tfidf_nearest_documents, tfidf_regex
+    from wordmill.plans.feature_jobs import tfidf_regex
+    from wordmill.plans.search_jobs import tfidf_nearest_documents
     vecs = {}
     for r in tfidf_regex(spark, sf0001).collect():
         vecs.setdefault(r["doc_id"], {})[r["bucket"]] = r["weight"]

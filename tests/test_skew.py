@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from wordmill.plans import sql_definitions as ref
-from wordmill.plans import text_jobs, vector_jobs
+from wordmill.operators.skew import join_spread
+from wordmill.plans import search_jobs, text_jobs, vector_jobs
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,24 @@ def skewed(spark, sf001, tmp_path_factory):
     (text_jobs.host_corpus_summary, ref.HOST_CORPUS_SUMMARY),
     (vector_jobs.batch_nearest_documents, ref.BATCH_NEAREST_DOCUMENTS),
     (vector_jobs.related_content_suggestions, ref.RELATED_CONTENT_SUGGESTIONS),
+    (search_jobs.tfidf_batch_nearest_documents, ref.TFIDF_BATCH_NEAREST_DOCUMENTS),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_hot_keys(spark, skewed, job, sql):
     assert_same_rows(rows_of_spark(job(spark, skewed)), rows_of_duck(duck(skewed), sql))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_spread(spark, how):
+    """A key with a third of the rows is dealt to many tasks, and the rows are those of a plain join."""
+    rows = spark.range(9000).select("id", F.expr("case when id % 3 = 0 then 7 when id % 10 = 1 then null else id % 500 end").alias("key"))
+    table = spark.range(450).select(F.col("id").alias("key"), F.explode(F.array(F.lit("a"), F.lit("b"))).alias("name"))
+    joined = join_spread(rows, table, "key", "id", how)
+    assert sorted(joined.select("id", "key", "name").collect(), key=repr) == sorted(rows.join(table, "key", how).select("id", "key", "name").collect(), key=repr)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in join_spread(rows, table, "key", "id", how).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(sizes) < 2 * sorted(sizes)[len(sizes) // 2]

@@ -34,6 +34,23 @@ def fit_tfidf(docs: DataFrame, tokenizer: str = "regex", num_features: int = 200
     return Pipeline(stages=tfidf_stages(tokenizer, num_features, pattern)).fit(docs)
 
 
+def hashed_documents(rows: DataFrame, tokenizer: str = "regex", num_features: int = 20000,
+                     pattern: str | None = None) -> DataFrame:
+    """``(doc_id, raw_features)``: hashed term counts, one row per document.
+
+    ``rows`` may hold a document several times.  Texts are tokenized where they
+    are read, so the shuffle that removes repeats carries sparse counts only.
+    """
+    tokens, words, hashing, _ = tfidf_stages(tokenizer, num_features, pattern)
+    hashed = hashing.transform(words.transform(tokens.transform(rows.select("doc_id", "text"))))
+    return hashed.select("doc_id", "raw_features").dropDuplicates(["doc_id"])
+
+
+def fit_idf(hashed: DataFrame) -> IDFModel:
+    """Document frequencies and smoothed IDF of hashed term counts."""
+    return IDF(inputCol="raw_features", outputCol="features", minDocFreq=0).fit(hashed)
+
+
 def idf_model(model: PipelineModel) -> IDFModel:
     return next(s for s in model.stages if isinstance(s, IDFModel))
 
@@ -89,10 +106,3 @@ def top_weighted_buckets(featurized: DataFrame, k: int = 5, digits: int = 9) ->
         "doc_id", (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("e.bucket").alias("bucket"), F.col("e.weight").alias("weight"),
     )
-
-
-def sparse_arrays(featurized: DataFrame) -> DataFrame:
-    """``buckets`` ascending and ``weights`` as two parallel arrays."""
-    return featurized.select(
-        "doc_id", sparse_indices("features").alias("buckets"), sparse_values("features").alias("weights")
-    )

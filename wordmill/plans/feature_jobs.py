@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import filtered_tokens, REGEX_SPLIT
 from wordmill.operators import tfidf as tf
 from wordmill.session import output_path, write_table
-from wordmill.sources.tables import corpus, read_table, read_web_docs
+from wordmill.sources.tables import corpus, distinct_terms_source, read_table, read_web_docs
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,22 @@ def load_corpus(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = (
     return corpus(read_web_docs(spark, data_dir), columns)
 
 
-def flow_statistics(tokenized: DataFrame, flow: str, num_features: int | None) -> DataFrame:
+def load_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and ``text`` of every crawled row with a text, repeats included."""
+    return distinct_terms_source(read_web_docs(spark, data_dir)).select("doc_id", "text")
+
+
+def flow_statistics(tokenized: DataFrame, flow: str, num_features: int | None, documents: DataFrame | None = None) -> DataFrame:
     """One row: documents, vocabulary (terms of >= 2 code points) and the pigeonhole flag.
 
-    ``tokenized`` holds one row per document with ``filtered_tokens``.  The
+    ``tokenized`` holds ``filtered_tokens`` and ``documents`` one row per
+    document (by default the same rows).  The
     vocabulary is a two-phase distinct over the terms (partial distinct per
     partition, then a shuffle of distinct words), counted together with the
     documents in one small aggregation over a union.
     """
-    docs = tokenized.select(F.lit(1).alias("doc"), F.lit(None).cast("string").alias("word"))
+    documents = tokenized if documents is None else documents
+    docs = documents.select(F.lit(1).alias("doc"), F.lit(None).cast("string").alias("word"))
     words = (tokenized.select(F.explode("filtered_tokens").alias("word")).where(F.length("word") >= 2)
              .distinct().select(F.lit(None).cast("int").alias("doc"), "word"))
     stats = docs.unionByName(words).agg(F.count("doc").alias("n_docs"), F.count("word").alias("vocab_size"))
@@ -51,41 +58,26 @@ def flow_statistics(tokenized: DataFrame, flow: str, num_features: int | None) -
     )
 
 
-def tfidf_flow(spark: SparkSession, docs: DataFrame, settings: FlowSettings, write: bool = True,
-               folder: str | None = None) -> tuple[DataFrame, DataFrame, PipelineModel]:
-    """Fit one TF-IDF flow on ``docs`` and return ``(entries, statistics, model)``.
+def tfidf_flow(spark: SparkSession, texts: DataFrame, settings: FlowSettings, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit one TF-IDF flow on ``texts`` and return ``(entries, statistics)``, read back from the flow's folder.
 
-    Tokens are computed once and kept for the three passes that need them:
-    the IDF fit, the weighting and the statistics.  The returned model holds
-    every stage (tokenizer, stop words, hashing, IDF), ready to save and to
-    apply to new documents.  With ``write`` the long-form table and the
-    statistics row go to the flow's folder and are returned read back from
-    there.
+    ``texts`` may hold a document several times.  Hashed counts are
+    de-duplicated, not texts, and kept for the passes that need them: the IDF
+    fit, the weighting and the document count.
     """
-    stages = tf.tfidf_stages(settings.tokenizer, settings.num_features, settings.pattern)
-    tokenizer, remover, hashing, idf = stages
-    prepared = hashing.transform(remover.transform(tokenizer.transform(docs)).drop("tokens"))
-    if write:
-        # kept only while this call runs its passes; lazy results must not depend on a released cache
-        prepared = prepared.persist()
+    base = folder or settings.name
+    hashed = tf.hashed_documents(texts, settings.tokenizer, settings.num_features, settings.pattern).persist()
     try:
-        idf_fitted = idf.fit(prepared)
-        model = PipelineModel(stages=[tokenizer, remover, hashing, idf_fitted])
-        entries = tf.tfidf_entries(idf_fitted.transform(prepared))
-        stats = flow_statistics(prepared, settings.name, settings.num_features)
-        if write:
-            base = folder or settings.name
-            entries = write_table(entries, output_path(spark, base, "tfidf"))
-            stats = write_table(stats, output_path(spark, base, "stats"))
+        entries = write_table(tf.tfidf_entries(tf.fit_idf(hashed).transform(hashed)), output_path(spark, base, "tfidf"))
+        tokens = filtered_tokens(texts, settings.tokenizer, settings.pattern)
+        stats = write_table(flow_statistics(tokens, settings.name, settings.num_features, hashed), output_path(spark, base, "stats"))
     finally:
-        if write:
-            prepared.unpersist()
-    return entries, stats, model
+        hashed.unpersist()
+    return entries, stats
 
 
 def _run_flow(spark: SparkSession, data_dir: str, settings: FlowSettings) -> DataFrame:
-    entries, _, _ = tfidf_flow(spark, load_corpus(spark, data_dir), settings)
-    return entries
+    return tfidf_flow(spark, load_texts(spark, data_dir), settings)[0]
 
 
 def tfidf_regex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,92 +97,45 @@ def tfidf_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, data_dir: str, num_features: int = 20000) -> DataFrame:
     """Raw hashed term counts per document (no IDF)."""
-    from pyspark.ml.feature import HashingTF
-    prepared = filtered_tokens(load_corpus(spark, data_dir))
-    hashed = HashingTF(inputCol="filtered_tokens", outputCol="raw_features", numFeatures=num_features).transform(prepared)
-    return tf.term_frequency_entries(hashed)
+    return tf.term_frequency_entries(tf.hashed_documents(load_texts(spark, data_dir), "regex", num_features))
 
 
 def idf_table(spark: SparkSession, data_dir: str, num_features: int = 20000) -> DataFrame:
     """Document frequency and smoothed IDF of every used bucket, from the fitted model."""
-    model = tf.fit_tfidf(load_corpus(spark, data_dir), "regex", num_features)
-    return tf.idf_table(spark, model)
+    idf = tf.fit_idf(tf.hashed_documents(load_texts(spark, data_dir), "regex", num_features))
+    return tf.idf_table(spark, PipelineModel(stages=[idf]))
 
 
 def top_tfidf_terms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    docs = load_corpus(spark, data_dir).persist()
+    """Every document's ``k`` heaviest buckets."""
+    hashed = tf.hashed_documents(load_texts(spark, data_dir)).persist()
     try:
-        model = tf.fit_tfidf(docs, "regex", 20000)
-        out = write_table(tf.top_weighted_buckets(model.transform(docs), k), output_path(spark, "top_tfidf_terms"))
+        out = write_table(tf.top_weighted_buckets(tf.fit_idf(hashed).transform(hashed), k), output_path(spark, "top_tfidf_terms"))
     finally:
-        docs.unpersist()
+        hashed.unpersist()
     return out
 
 
 def preview_results(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` documents by doc_id with their TF-IDF vector over the whole corpus."""
-    docs = load_corpus(spark, data_dir)
-    model = tf.fit_tfidf(docs, "regex", 20000)
-    first = docs.orderBy("doc_id").limit(n)
-    featurized = model.transform(first)
+    texts = load_texts(spark, data_dir)
+    idf = tf.fit_idf(tf.hashed_documents(texts))
+    first = texts.join(F.broadcast(texts.select("doc_id").distinct().orderBy("doc_id").limit(n)), "doc_id").dropDuplicates(["doc_id"])
+    featurized = idf.transform(first.join(tf.hashed_documents(first), "doc_id"))
     return featurized.select("doc_id", "text", F.unwrap_udt("features").getField("indices").alias("buckets"),
                              F.unwrap_udt("features").getField("values").alias("weights"))
 
 
-def tfidf_nearest_documents(spark: SparkSession, data_dir: str, query_id: int | None = None,
-                            k: int = 5) -> DataFrame:
-    """Top-k documents by cosine of sparse TF-IDF vectors to one query document.
-
-    The query's sparse vector (at most ``num_features`` entries) is joined to
-    every document through a broadcast of that single row; each dot product
-    looks up the query weights in a map, so no vector is made dense.
-    """
-    from wordmill.operators.similarity import top_k_by_similarity
-    docs = load_corpus(spark, data_dir).persist()
-    try:
-        if query_id is None:
-            query_id = docs.agg(F.min("doc_id")).first()[0]
-        model = tf.fit_tfidf(docs, "regex", 20000)
-        feats = tf.sparse_arrays(model.transform(docs))
-        norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda acc, x: acc + x * x))
-        query = feats.where(F.col("doc_id") == F.lit(query_id)).select(
-            F.col("doc_id").alias("query_id"),
-            F.map_from_arrays("buckets", "weights").alias("q_map"),
-            norm.alias("q_norm"),
-        )
-        cands = feats.where(F.col("doc_id") != F.lit(query_id)).withColumn("query_id", F.lit(query_id).cast("bigint"))
-        joined = cands.join(F.broadcast(query), "query_id")
-        dot = F.aggregate(
-            F.arrays_zip("buckets", "weights"), F.lit(0.0),
-            lambda acc, e: acc + e["weights"] * F.coalesce(F.element_at("q_map", e["buckets"]), F.lit(0.0)),
-        )
-        scored = joined.select("query_id", "doc_id", dot.alias("dot"), norm.alias("d_norm"), "q_norm").select(
-            "query_id", "doc_id",
-            F.when((F.col("d_norm") == 0) | (F.col("q_norm") == 0), F.lit(0.0))
-            .otherwise(F.col("dot") / (F.col("d_norm") * F.col("q_norm"))).alias("similarity"),
-        )
-        out = write_table(top_k_by_similarity(scored, k), output_path(spark, "tfidf_nearest_documents"))
-    finally:
-        docs.unpersist()
-    return out.select("rank", "doc_id", "similarity")
-
-
 # --- settings-driven runs ---------------------------------------------------------
 
 def run_configured_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed TF-IDF for every 'hashing_tfidf' row of the settings table."""
-    docs = load_corpus(spark, data_dir).persist()
-    try:
-        parts = [spark.createDataFrame([], "config_id int, doc_id bigint, bucket int, tf double, weight double")]
-        for c in read_table(spark, data_dir, "run_configs").where("vectorizer = 'hashing_tfidf'").orderBy("config_id").collect():
-            settings = FlowSettings(c["name"], c["tokenizer"], int(c["num_features"]), c["split_pattern"])
-            entries, _, _ = tfidf_flow(spark, docs, settings, folder=f"configured/{c['config_id']}")
-            parts.append(entries.select(F.lit(c["config_id"]).cast("int").alias("config_id"), "*"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-    finally:
-        docs.unpersist()
+    texts = load_texts(spark, data_dir)
+    out = spark.createDataFrame([], "config_id int, doc_id bigint, bucket int, tf double, weight double")
+    for c in read_table(spark, data_dir, "run_configs").where("vectorizer = 'hashing_tfidf'").orderBy("config_id").collect():
+        settings = FlowSettings(c["name"], c["tokenizer"], int(c["num_features"]), c["split_pattern"])
+        entries, _ = tfidf_flow(spark, texts, settings, folder=f"configured/{c['config_id']}")
+        out = out.unionByName(entries.select(F.lit(c["config_id"]).cast("int").alias("config_id"), "*"))
     return out
 
 

@@ -262,6 +262,20 @@ d AS (SELECT doc_id, any_value(host) AS host, any_value(text) AS text FROM web_d
 SELECT request_id, rank, doc_id, similarity, host, substr(text, 1, 100) || '...' AS snippet
 FROM hits LEFT JOIN d USING (doc_id)"""
 
+TFIDF_BATCH_NEAREST_DOCUMENTS = f"""WITH {CORPUS}, w AS ({TFIDF_REGEX}),
+n AS (SELECT doc_id, sqrt(sum(weight * weight)) AS length FROM w GROUP BY doc_id),
+r AS (SELECT request_id, doc_id AS query_id, coalesce(k, 5) AS k FROM search_requests WHERE coalesce(k, 5) > 0),
+q AS (SELECT DISTINCT query_id FROM r JOIN corpus ON doc_id = query_id),
+dots AS (SELECT a.doc_id AS query_id, b.doc_id, sum(a.weight * b.weight) AS dot
+         FROM q JOIN w a ON a.doc_id = q.query_id JOIN w b ON a.bucket = b.bucket GROUP BY ALL),
+s AS (SELECT q.query_id, c.doc_id,
+             CASE WHEN coalesce(a.length, 0) = 0 OR coalesce(b.length, 0) = 0 THEN 0.0
+                  ELSE coalesce(dot, 0.0) / (a.length * b.length) END AS similarity
+      FROM q JOIN corpus c ON c.doc_id <> q.query_id LEFT JOIN dots USING (query_id, doc_id)
+      LEFT JOIN n a ON a.doc_id = q.query_id LEFT JOIN n b ON b.doc_id = c.doc_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(similarity, 6) DESC, doc_id) AS rank FROM s)
+SELECT request_id, rank::INT AS rank, doc_id, similarity FROM r JOIN ranked USING (query_id) WHERE rank <= k"""
+
 SIMILARITY_PAIRS_ABOVE_THRESHOLD = f"""WITH {LATEST_VECTORS}, m AS (SELECT doc_id, vector FROM latest WHERE model = 'w2v-100-a')
 SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, {_cos('a.vector', 'b.vector')} AS similarity
 FROM m a JOIN m b ON a.doc_id < b.doc_id WHERE {_cos('a.vector', 'b.vector')} >= 0.95"""

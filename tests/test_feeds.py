@@ -191,3 +191,29 @@ def test_clean_up_removes_only_written_tables(spark, monkeypatch):
     assert os.path.exists(written)
     assert session.remove_written_tables(spark) == 1
     assert not os.path.exists(written) and spark.read.parquet(f"{path}/kept").count() == 3
+
+
+def test_schema_of_all_lines(spark, sf0001):
+    """Fields and types are merged over all records; lines made up with every kind of fault add nothing."""
+    from wordmill.plans.feed_jobs import scan_json_corpus
+    from wordmill.session import newest_version, output_path
+    from wordmill.sources.json_lines import infer_schema
+    lines = ['{"id":1,"text":"a"}', "{'id':2.5,'more name':{'a':true}}", '{"id":3,"text":7,"list":[1]}', "{oops", "", "[1]", None, '{"text":nul']
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = {f.name: f.dataType.simpleString() for f in infer_schema(rows)}
+    assert found.keys() == {"id", "text", "more name", "list"}
+    assert found["id"].startswith("decimal") and found["text"] == "variant"
+    assert found["more name"] == "struct<a:boolean>" and found["list"] == "array<bigint>"
+    assert len(infer_schema(rows.limit(0))) == len(infer_schema(rows.where("line = '[1]'"))) == 0
+
+    assert scan_json_corpus(spark, sf0001).count() > 0
+    written = spark.read.parquet(newest_version(output_path(spark, "scan", "schema")))
+    assert {"id", "url", "timestamp", "text", "lang"} <= {r.name for r in written.collect()}
+
+
+def test_text_that_looks_like_another_field(spark):
+    from wordmill.sources.json_lines import scan_json_lines
+    lines = ['{"text":"1.5","id":1,"m":{"text":1.50}}', '{"text":1.50,"id":2}', "{'id':3,'text':\"it's\"}", '{"id":4,"text":null}', '{"id":"5"}']
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = [tuple(r) for r in scan_json_lines(rows).orderBy("line_id").collect()]
+    assert got == [(0, 1, "1.5", False), (1, 2, "1.50", False), (2, 3, "it's", False), (3, 4, None, False), (4, None, None, False)]

@@ -31,6 +31,16 @@ def test_quality(spark):
     assert quality_rules.language_references(docs.limit(0)) == {}
 
 
+def test_quality_of_languages_without_a_reference(spark):
+    """Cyrillic prose made up of random words stays when its tag says so; repetition is still rejected."""
+    pick = random.Random(1)
+    other = " ".join("".join(pick.choices("абвгдежзиклмн", k=6)) for _ in range(200))
+    english = [(prose(i, 300), "en") for i in range(20)]
+    docs = spark.createDataFrame([*english, (other, "ru"), (other, "en-US"), (other, None), ("раз два три " * 40, "ru")], "text string, lang string")
+    report = quality_rules.quality_report("text", quality_rules.language_references(spark.createDataFrame(english, "text string, lang string")), "lang")
+    assert [r.kept for r in docs.select(report["kept"].alias("kept")).collect()] == [True] * 21 + [False] * 3
+
+
 def test_urls(spark):
     labelled = [(f"http://{site}-{i}.example.org/p", blocked) for i in range(8) for site, blocked in (("casino-win", 1), ("city-news", 0), ("garden", 0), ("museum", 0))]
     weights = url_filters.train(spark.createDataFrame([*labelled, (None, 1)], "url string, blocked int"))

@@ -116,8 +116,8 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     return {tag: (c[:len(CLASSES)], c[len(CLASSES):]) for tag, c in references.items() if c.sum()}
 
 
-def judge(text: str | None, references: dict[str, tuple]) -> tuple:
-    """The values of ``REPORT`` for one text."""
+def judge(text: str | None, references: dict[str, tuple], comparable: bool = True) -> tuple:
+    """The values of ``REPORT`` for one text; only base rules decide if it isn't ``comparable``."""
     text = text or ""
     raw = text.encode()
     words = raw.split()  # of bytes: splits at ASCII white space only
@@ -136,17 +136,24 @@ def judge(text: str | None, references: dict[str, tuple]) -> tuple:
     classes, common = histograms(raw, words)
     by_class = min((distance(classes, r[0]) for r in references.values()), default=0.0)
     by_word = min((distance(common, r[1]) for r in references.values()), default=0.0)
-    near = by_class <= MAX_CLASS_DISTANCE and (n < MIN_WORDS_FOR_WORDS or by_word <= MAX_WORD_DISTANCE)
+    near = not comparable or by_class <= MAX_CLASS_DISTANCE and (n < MIN_WORDS_FOR_WORDS or by_word <= MAX_WORD_DISTANCE)
     return (n, len(text) - sum(map(text.count, " \t\n\v\f\r")), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated, failed, not failed and near, by_class, by_word)
 
 
-def quality_report(text: Column | str, references: dict[str, tuple]) -> Column:
-    """Struct column of the base measures, the verdict ``kept`` and both distances."""
+def quality_report(text: Column | str, references: dict[str, tuple], lang: Column | str | None = None) -> Column:
+    """Struct column of the base measures, the verdict ``kept`` and both distances.
+
+    ``lang`` gives each text's language tag.  A text tagged with a language that
+    has no reference is judged by the base rules alone, since it is far from
+    every reference however clean it is.  Untagged texts are compared with all.
+    """
+    tag = F.lit(None).cast("string") if lang is None else F.lower(F.substring(F.trim(lang), 1, 2))
+    comparable = F.coalesce((tag == "") | tag.isin(*references), F.lit(True))
 
     @F.pandas_udf(REPORT)
-    def report(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            yield pd.DataFrame([judge(t, references) for t in batch], columns=REPORT.names)
+    def report(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, known in batches:
+            yield pd.DataFrame([judge(t, references, k) for t, k in zip(texts, known)], columns=REPORT.names)
 
-    return report(text)
+    return report(text, comparable)

@@ -53,7 +53,7 @@ def check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_workers(spark)
     docs = read_table(spark, data_dir, "documents")
     references = quality_rules.language_references(docs)
-    return docs.select("doc_id", quality_rules.quality_report("text", references).alias("q")).select("doc_id", "q.*")
+    return docs.select("doc_id", quality_rules.quality_report("text", references, "lang").alias("q")).select("doc_id", "q.*")
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Drop documents that the quality rules reject."""
     prepare_workers(spark)
     references = quality_rules.language_references(docs)
-    return docs.where(quality_rules.quality_report("text", references)["kept"])
+    return docs.where(quality_rules.quality_report("text", references, "lang")["kept"])
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

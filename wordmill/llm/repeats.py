@@ -30,6 +30,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,18 @@ _STEP = U64(0x9E3779B97F4A7C15)
 _STEP_BACK = U64(pow(int(_STEP), -1, 1 << 64))  # undoes one multiplication by _STEP
 
 
+def _powers(step: U64, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[U64(1)], np.full(n - 1, step, U64)]), dtype=U64) if n else np.zeros(0, U64)
+
+
+_usual_powers = lru_cache(_powers)
+
+
+def powers(step: U64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``step``; those for a slice are kept."""
+    return _usual_powers(step, SLICE_BYTES)[:n] if n <= SLICE_BYTES else _powers(step, n)
+
+
 @dataclass
 class Tokens:
     """The tokens of a few texts: hashes, offsets between texts, and byte ranges."""
@@ -100,12 +113,9 @@ class Method:
         ends = np.append(first[1:], len(within))
         size = running[ends] - running[first]
         # a run's identity is a polynomial of its window hashes, so their order counts
-        places = np.arange(len(within))
-        powers = np.multiply.accumulate(np.where(places > 0, _STEP, U64(1)))
-        windows = mixed(rolling(tokens.hashes, self.width)) * powers
-        sums = np.concatenate([[U64(0)], np.cumsum(windows, dtype=U64)])
-        back = np.multiply.accumulate(np.where(places > 0, _STEP_BACK, U64(1)))
-        identity = (sums[first + size] - sums[first]) * back[first]
+        n = len(within)
+        sums = np.concatenate([[U64(0)], np.cumsum(rolling(tokens.hashes, self.width) * powers(_STEP, n), dtype=U64)])
+        identity = (sums[first + size] - sums[first]) * powers(_STEP_BACK, n)[first]
         return Runs(first, size, np.searchsorted(tokens.bounds, first, "right") - 1,
                     mixed(smallest[first]), mixed(identity + size.astype(U64)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -96,6 +97,58 @@ def test_near_copy_of_a_repeated_benchmark_item(spark):
     assert found == {i: (50, round(51 / 61, 3)) for i in range(3)}
 
 
+def similarity(window, item, weight):
+    """Weighted Jaccard similarity of the shingles of two word lists."""
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1)))
+
+    here, there = shingles(window), shingles(item)
+    average = sum(n * weight[s] for s, n in there.items()) / sum(there.values())
+    both = here | there
+    return sum(min(here[s], there[s]) * weight.get(s, 0) for s in both) / sum(n * weight.get(s, average) for s, n in both.items())
+
+
+def test_benchmark_items_against_all_windows(spark):
+    """Edited copies of made-up items that share an opening, in documents that share it too."""
+    pick = random.Random(3)
+    opening = prose(500, 8)
+    items = {i: f"{opening} {prose(600 + i, 20 + 4 * i)}".split() for i in range(12)} | {50: ["only", "three", "words"]}
+    rows = {}
+    for i in range(60):
+        copy = list(items[i % 12])
+        for _ in range(pick.randrange(4)):
+            at = pick.randrange(len(copy))
+            copy[at:at + pick.randrange(2)] = [["changed"], []][pick.randrange(2)]
+        rows[i] = [*prose(700 + i, pick.randrange(30)).split(), *copy, *prose(800 + i, pick.randrange(30)).split()]
+    rows |= {100 + i: f"{opening} {prose(900 + i, 40)}".split() for i in range(20)} | {200: "here only three words stand".split()}
+    held = Counter(s for words in items.values() for s in {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))})
+    weight = {s: 1 / n for s, n in held.items()}
+    anywhere, aligned = set(), {}
+    for d, words in rows.items():
+        for i, item in items.items():
+            scores = [similarity(words[a:a + len(item)], item, weight) for a in range(len(words))]
+            if max(scores) >= 0.8:
+                anywhere.add((d, i))
+                # the best window that has one shingle where the item has it
+                aligned[d, i] = round(max(scores[max(a, 0)] for a in range(-len(item), len(words)) if any(
+                    words[max(a + j, 0):a + j + 5][:len(item)] == item[j:j + 5] for j in range(max(len(item) - 4, 1)))), 6)
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in rows.items()], "doc_id int, text string")
+    given = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): round(r.similarity, 6) for r in decontamination.find_items(docs, given).collect()}
+    assert set(got) == anywhere and got == aligned
+    assert len(got) > 30 and (200, 50) in got
+
+
+def test_benchmark_items_in_documents_without_id(spark):
+    item = prose(7, 40)
+    docs = spark.createDataFrame([(None, f"so {item}", 1), (None, prose(8, 60), 2), (3, item, 3), (4, None, 4), (None, None, 5), (6, "of the", 6)],
+                                 "doc_id long, text string, n_words long")
+    items = spark.createDataFrame([(1, item), (1, item), (2, "of the")], "item_id long, text string")
+    assert sorted((r.doc_id or 0, r.item_id) for r in decontamination.find_items(docs, items).where("item_id = 1").collect()) == [(0, 1), (3, 1)]
+    kept = decontamination.without_items(docs, items)
+    assert kept.columns == docs.columns and sorted(r.n_words for r in kept.collect()) == [2, 4, 5, 6]
+
+
 def test_pipeline_stages(spark, tmp_path):
     item, base = prose(7, 40), prose(20, 150)
     texts = [prose(30 + i, 200) for i in range(8)] + [base, base, base + " end", prose(40, 80) + " " + item, "short", None, prose(41, 90) + " mail me@mail.example.org"]

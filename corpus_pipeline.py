@@ -39,8 +39,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the ``benchmark`` table."""
-    found = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return decontamination.without_items(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""JSON Lines scanning and validation, exports and idempotent merges on made-up rows."""
+"""JSON Lines scanning and validation, exports and tables that grow in batches, on made-up rows."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from wordmill.operators.merge import merge_into, read_current
 from wordmill.plans import feed_jobs
+from wordmill.sources.batches import newest_rows, read_batches, write_batch
 from wordmill.sources.json_lines import scan_json_lines, validate_json_lines
 from wordmill.session import scratch_path
 
@@ -91,22 +91,23 @@ def test_merges_are_idempotent_and_order_free(spark):
     a = spark.createDataFrame([(1, "u", "h", "en", "old", t0, t0), (2, "u", "h", "en", None, t0, t0)], schema)
     b = spark.createDataFrame([(1, "u", "h", "en", "new", t0, t1), (3, "u", "h", "en", "x", t0, t0)], schema)
     p1, p2 = scratch_path(spark, "m1"), scratch_path(spark, "m2")
-    for batch in (a, b, a):
-        feed_jobs.merge_documents(spark, p1, batch)
-    for batch in (b, a, b):
-        feed_jobs.merge_documents(spark, p2, batch)
-    one = sorted(read_current(spark, p1).drop("_stored").collect())
-    two = sorted(read_current(spark, p2).drop("_stored").collect())
+    for i, (one, two) in enumerate(zip((a, b, a), (b, a, b))):
+        write_batch(one, p1, i)
+        write_batch(two, p2, i)
+    one, two = (sorted(feed_jobs.latest_documents(read_batches(spark, p, schema, numbered=True)).collect()) for p in (p1, p2))
     assert one == two
     assert {r["doc_id"]: r["text"] for r in one} == {1: "new", 2: None, 3: "x"}
 
 
-def test_merge_into_counts_versions(spark):
-    p = scratch_path(spark, "versions")
-    rows = spark.createDataFrame([(1, 2)], "k int, v int")
-    merge_into(spark, p, rows, lambda d: d.groupBy("k").agg(F.max("v").alias("v")))
-    out = merge_into(spark, p, rows, lambda d: d.groupBy("k").agg(F.max("v").alias("v")))
-    assert out.collect() == read_current(spark, p).collect()
+def test_batches_write_their_own_rows_and_replace_themselves(spark):
+    p, schema = scratch_path(spark, "batches"), "k int, v int"
+    assert newest_rows(read_batches(spark, p, schema, numbered=True), ["k"]).collect() == []
+    write_batch(spark.createDataFrame([(i, 0) for i in range(50)], schema), p, 0)
+    for _ in range(2):  # the second is a replay
+        write_batch(spark.createDataFrame([(7, 1), (99, None)], schema), p, 1)
+    rows = read_batches(spark, p, schema, numbered=True)
+    assert {r["batch"]: r["count"] for r in rows.groupBy("batch").count().collect()} == {0: 50, 1: 2}
+    assert {r.k: r.v for r in newest_rows(rows, ["k"]).collect()} == {**dict.fromkeys(range(50), 0), 7: 1, 99: None}
 
 
 def test_scan_agrees_with_strict_json_reader(spark, sf001):

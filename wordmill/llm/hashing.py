@@ -25,8 +25,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of two hashes; their order counts."""
-    x = (left * _B + right) * _A
-    return x ^ (x >> U64(31))
+    x = left * _B
+    x += right
+    x *= _A
+    x ^= x >> U64(31)
+    return x
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,25 +89,34 @@ def word_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed(np.add.reduceat(BYTE_VALUES[letters] * powers[place], begin) + lengths.astype(U64))
 
 
-def rolling(tokens: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every ``width`` consecutive tokens, by doubling."""
-    if len(tokens) < width:
-        return np.zeros(0, U64)
-    result, covered, part, size = None, 0, tokens, 1
+def rolling_each(tokens: np.ndarray, *widths: int) -> list[np.ndarray]:
+    """For each width, the hash of every ``width`` consecutive tokens, by doubling."""
+    results, covered, part, size = [None] * len(widths), [0] * len(widths), tokens, 1
     while True:
-        if width & size:
-            if result is None:
-                result = part
-            else:
-                n = len(tokens) - covered - size + 1
-                result = combined(result[:n], part[covered:covered + n])
-            covered += size
-        if 2 * size > width:
-            return result
+        for i, width in enumerate(widths):
+            if width & size and len(tokens) >= width:
+                n = len(tokens) - covered[i] - size + 1
+                results[i] = part if results[i] is None else combined(results[i][:n], part[covered[i]:covered[i] + n])
+                covered[i] += size
+        if 2 * size > max(widths):
+            return [np.zeros(0, U64) if r is None else r for r in results]
         part = combined(part[:-size], part[size:])
         size *= 2
 
 
+def rolling(tokens: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` consecutive tokens."""
+    return rolling_each(tokens, width)[0]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting beats NumPy's hash table for 64-bit hashes."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """Smallest of every ``width`` consecutive values."""
     if len(values) < width:

@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.hashing import U64, gathered, mixed, rolling, slices, sliding_minimum, text_bytes
+from wordmill.llm.hashing import U64, distinct, gathered, mixed, rolling_each, slices, sliding_minimum, text_bytes
 from wordmill.llm.workers import prepare_workers
 
 BLOCK_BYTES = 4 << 20
@@ -76,13 +76,13 @@ class Tokens:
 
 @dataclass
 class Runs:
-    """Runs of windows: first window, number of windows, text, key and identity."""
+    """Runs of windows: first window, number of windows, text, key and, if asked for, identity."""
 
     first: np.ndarray
     size: np.ndarray
     text: np.ndarray
     key: np.ndarray
-    identity: np.ndarray
+    identity: np.ndarray | None
 
 
 @dataclass(frozen=True)
@@ -102,8 +102,9 @@ class Method:
     rows: Callable[[Tokens, np.ndarray], dict[str, pa.Array]]
     schema: str
 
-    def runs(self, tokens: Tokens) -> Runs:
-        smallest = sliding_minimum(rolling(tokens.hashes, self.gram), self.width - self.gram + 1)
+    def runs(self, tokens: Tokens, identified: bool = True) -> Runs:
+        grams, *windows = rolling_each(tokens.hashes, self.gram, *([self.width] if identified else []))
+        smallest = sliding_minimum(grams, self.width - self.gram + 1)
         lengths = np.diff(tokens.bounds)
         within = np.arange(len(smallest)) + self.width <= np.repeat(tokens.bounds[1:], lengths)[:len(smallest)]
         begins = within.copy()  # windows of two texts never touch: invalid ones lie between
@@ -112,21 +113,23 @@ class Method:
         running = np.concatenate([[0], np.cumsum(within)])
         ends = np.append(first[1:], len(within))
         size = running[ends] - running[first]
+        text, key = np.searchsorted(tokens.bounds, first, "right") - 1, mixed(smallest[first])
+        if not identified:
+            return Runs(first, size, text, key, None)
         # a run's identity is a polynomial of its window hashes, so their order counts
         n = len(within)
-        sums = np.concatenate([[U64(0)], np.cumsum(rolling(tokens.hashes, self.width) * powers(_STEP, n), dtype=U64)])
+        sums = np.concatenate([[U64(0)], np.cumsum(windows[0] * powers(_STEP, n), dtype=U64)])
         identity = (sums[first + size] - sums[first]) * powers(_STEP_BACK, n)[first]
-        return Runs(first, size, np.searchsorted(tokens.bounds, first, "right") - 1,
-                    mixed(smallest[first]), mixed(identity + size.astype(U64)))
+        return Runs(first, size, text, key, mixed(identity + size.astype(U64)))
 
 
-def _parts(method: Method, table: pa.Table):
+def _parts(method: Method, table: pa.Table, identified: bool = True):
     """The texts of a block, a slice at a time: document ids, tokens, runs and the slice's first byte."""
     ids = table["doc_id"].fill_null(LAST_ID).to_numpy()
     data, bounds = text_bytes(table["text"])
     for a, b in slices(bounds, SLICE_BYTES):
         tokens = method.tokens(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
-        yield ids[a:b], tokens, method.runs(tokens), bounds[a]
+        yield ids[a:b], tokens, method.runs(tokens, identified), bounds[a]
 
 
 def _bucketed(keys: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -154,8 +157,8 @@ def _joined(arrays: list[np.ndarray], dtype) -> np.ndarray:
 
 def _sent_keys(method: Method, n_buckets: int):
     def send(table: pa.Table) -> pa.Table:
-        found = [np.unique(_bucketed(runs.key, n_buckets)) for _, _, runs, _ in _parts(method, table)]
-        codes = np.unique(_joined(found, U64))
+        found = [distinct(_bucketed(runs.key, n_buckets)) for _, _, runs, _ in _parts(method, table, identified=False)]
+        codes = distinct(_joined(found, U64))
         buckets, bounds = _by_bucket(codes)
         return pa.table({"bucket": buckets, "block": pa.repeat(table["block"][0], len(buckets)),
                          "keys": _packed(codes.astype(np.uint32), bounds)})
@@ -166,7 +169,7 @@ def _sent_keys(method: Method, n_buckets: int):
 def _shared_keys(table: pa.Table) -> pa.Table:
     payloads = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
     keys = np.sort(np.concatenate(payloads))
-    shared = np.unique(keys[1:][keys[1:] == keys[:-1]])
+    shared = distinct(keys[1:][keys[1:] == keys[:-1]])
     kept = [p[np.isin(p, shared, assume_unique=True)].tobytes() for p in payloads]
     return pa.table({"block": table["block"], "bucket": table["bucket"], "keys": pa.array(kept, pa.binary())})
 

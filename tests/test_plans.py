@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -33,6 +34,12 @@ def test_no_cartesian_product_or_python_rows(spark, sf001, job):
     assert "BatchEvalPython" not in plan  # row-at-a-time Python UDFs
 
 
+def test_term_counts_hold_no_row_per_document(spark, sf001):
+    for job in (text_jobs.term_document_frequency,):
+        grouped = [keys for keys in re.findall(r"(?:Keys \[\d+\]: |keys=)\[([^\]]*)\]", _plan(job(spark, sf001))) if "word" in keys]
+        assert grouped and not any("doc_id" in line for line in grouped)
+
+
 @pytest.mark.parametrize("job", [text_jobs.vocabulary_size, text_jobs.term_document_frequency,
                                  feature_jobs.hashing_tf, text_jobs.document_token_counts],
                          ids=lambda j: j.__name__)

@@ -234,7 +234,7 @@ def bucket_collisions(spark: SparkSession, data_dir: str, num_features: int = 20
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term: documents containing it and total occurrences."""
-    return voc.term_document_frequency(_terms(spark, data_dir)).select("word", "doc_freq", "occurrences")
+    return voc.document_terms_frequency(filtered_tokens(_corpus(spark, data_dir))).select("word", "doc_freq", "occurrences")
 
 
 def top_terms_overall(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:

@@ -35,7 +35,7 @@ def test_no_cartesian_product_or_python_rows(spark, sf001, job):
 
 
 def test_term_counts_hold_no_row_per_document(spark, sf001):
-    for job in (text_jobs.term_document_frequency,):
+    for job in (text_jobs.term_document_frequency, text_jobs.top_terms_overall):
         grouped = [keys for keys in re.findall(r"(?:Keys \[\d+\]: |keys=)\[([^\]]*)\]", _plan(job(spark, sf001))) if "word" in keys]
         assert grouped and not any("doc_id" in line for line in grouped)
 

@@ -239,7 +239,7 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_overall(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent terms (>= 2 code points), ties by word, with document frequency."""
-    stats = voc.term_document_frequency(tok.filter_terms(_terms(spark, data_dir)))
+    stats = voc.document_terms_frequency(filtered_tokens(_corpus(spark, data_dir)), n=2)
     return voc.top_terms(stats, k).select("rank", "word", "occurrences", "doc_freq")
 
 

@@ -203,3 +203,9 @@ def test_characteristic_terms_of_clusters(spark):
     clusters = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "doc_id long, cluster int")
     rows = characteristic_terms(clusters, corpus, 2).orderBy("cluster", "rank").collect()
     assert [tuple(r) for r in rows] == [(0, 1, "red", 1.0, 2), (0, 2, "apple", 0.5, 2), (1, 1, "blue", 1.0, 1), (1, 2, "pear", 0.5, 1)]
+
+
+def test_tiles_grow_with_large_sides(spark):
+    """All rows are copied once per tile of the other side, so their number must stay small."""
+    rows = spark.createDataFrame([(n,) for n in (0, 20_000, 45_000, 450_000, 2_700_000)], "n long")
+    assert [r[0] for r in rows.select(sim.n_tiles(rows.n, 20_000)).collect()] == [1, 1, 3, 8, 27]

@@ -209,3 +209,16 @@ def test_tiles_grow_with_large_sides(spark):
     """All rows are copied once per tile of the other side, so their number must stay small."""
     rows = spark.createDataFrame([(n,) for n in (0, 20_000, 45_000, 450_000, 2_700_000)], "n long")
     assert [r[0] for r in rows.select(sim.n_tiles(rows.n, 20_000)).collect()] == [1, 1, 3, 8, 27]
+
+
+def test_pairs_of_a_tile_need_little_memory():
+    import tracemalloc
+    rows = np.random.default_rng(8).standard_normal((6000, 20))
+    rows[5999] = 2 * rows[17]
+    ids = np.arange(6000)
+    tracemalloc.start()
+    found = list(sim._pairs_in_tile(ids, rows, ids, rows, True, 0.999, False))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [tuple(r) for frame in found for r in frame[["doc_a", "doc_b"]].to_numpy()] == [(17, 5999)]
+    assert peak < 50 << 20

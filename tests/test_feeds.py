@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -218,3 +219,18 @@ def test_text_that_looks_like_another_field(spark):
     rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
     got = [tuple(r) for r in scan_json_lines(rows).orderBy("line_id").collect()]
     assert got == [(0, 1, "1.5", False), (1, 2, "1.50", False), (2, 3, "it's", False), (3, 4, None, False), (4, None, None, False)]
+
+
+def test_runs_with_equal_settings_share_their_tokens_and_entries(spark, tmp_path):
+    from wordmill.plans.feature_jobs import run_configured_tfidf, text_sizes
+    spark.createDataFrame([(1, "red kites, red roofs"), (1, "red kites, red roofs"), (2, "blue roofs"), (3, None)],
+                          "doc_id long, text string").write.parquet(f"{tmp_path}/web_docs.parquet")
+    configs = [(1, "one", "regex", 50, None), (2, "same", "regex", 50, r"""\s+|[.,;!?()"']"""), (3, "wide", "regex", 5000, None), (4, "plain", "whitespace", 50, "x")]
+    spark.createDataFrame([(*c, "hashing_tfidf") for c in configs], "config_id int, name string, tokenizer string, num_features int, split_pattern string, vectorizer string"
+                          ).write.parquet(f"{tmp_path}/run_configs.parquet")
+    result = run_configured_tfidf(spark, str(tmp_path))
+    rows = {c: sorted(r[1:] for r in result.where(f"config_id = {c}").collect()) for c in (1, 2, 3, 4)}
+    assert rows[1] == rows[2] and all(sum(r[1 + 1] for r in rows[c]) == 6 for c in rows)
+    assert len({os.path.dirname(f) for f in result.inputFiles()}) == 3
+    tokens = spark.createDataFrame([(["red", "a"],), ([],), (None,)], "filtered_tokens array<string>")
+    assert text_sizes(tokens).first()[:] == (3, 1)

@@ -211,6 +211,11 @@ def test_tiles_grow_with_large_sides(spark):
     assert [r[0] for r in rows.select(sim.n_tiles(rows.n, 20_000)).collect()] == [1, 1, 3, 8, 27]
 
 
+def test_candidates_are_copied_to_few_tiles_of_queries(spark):
+    rows = spark.createDataFrame([(n,) for n in (3_000, 60_000, 350_000, 1_000_000)], "n long")
+    assert [r[0] for r in rows.select(sim.n_tiles(rows.n, 2000, sim.QUERY_GROWTH)).collect()] == [2, 8, 8, 20]
+
+
 def test_pairs_of_a_tile_need_little_memory():
     import tracemalloc
     rows = np.random.default_rng(8).standard_normal((6000, 20))

@@ -216,6 +216,13 @@ def test_candidates_are_copied_to_few_tiles_of_queries(spark):
     assert [r[0] for r in rows.select(sim.n_tiles(rows.n, 2000, sim.QUERY_GROWTH)).collect()] == [2, 8, 8, 20]
 
 
+def test_cluster_texts_are_tokenized_once_for_their_terms(spark):
+    from wordmill.plans.vector_jobs import characteristic_terms
+    corpus = spark.createDataFrame([(1, "red apple"), (2, "")], "doc_id long, text string")
+    terms = characteristic_terms(spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, cluster int"), corpus)
+    assert "size(array_distinct" not in terms._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pairs_of_a_tile_need_little_memory():
     import tracemalloc
     rows = np.random.default_rng(8).standard_normal((6000, 20))

@@ -213,7 +213,17 @@ def test_tiles_grow_with_large_sides(spark):
 
 def test_candidates_are_copied_to_few_tiles_of_queries(spark):
     rows = spark.createDataFrame([(n,) for n in (3_000, 60_000, 350_000, 1_000_000)], "n long")
-    assert [r[0] for r in rows.select(sim.n_tiles(rows.n, 2000, sim.QUERY_GROWTH)).collect()] == [2, 8, 8, 20]
+    assert [r[0] for r in rows.select(sim.n_tiles(rows.n, 2000, sim.QUERY_GROWTH)).collect()] == [2, 8, 8, 8]
+
+
+def test_a_search_copies_no_more_rows_in_proportion_when_both_sides_grow(spark):
+    copied = []
+    for candidates, queries in ((440_000, 65_000), (2_640_000, 390_000)):
+        sizes = spark.createDataFrame([(candidates, queries)], "c long, q long")
+        n_c, n_q = sizes.select(*sim.search_tiles(sizes.c, sizes.q, 20_000, 2000)).first()
+        assert n_c * n_q >= 32 and candidates / n_c <= 200_000 and queries / n_q <= 150_000
+        copied.append(candidates * n_q + queries * n_c)
+    assert copied[1] <= 6 * copied[0] < 6 * 8 * (440_000 + 65_000)
 
 
 def test_cluster_texts_are_tokenized_once_for_their_terms(spark):

@@ -58,7 +58,9 @@ PAIRS_AT_ONCE = 1 << 16
 ROUGH = 1e-4  # more than single precision can change a cosine
 TILES = 8  # a side is cut into tiles of the given size up to so many, then into larger ones
 GROWTH = 5  # by how much tiles grow at most
-QUERY_GROWTH = 25  # tiles of queries start smaller
+QUERY_GROWTH = 75  # tiles of queries start smaller
+TILE_PAIRS = 48  # tasks of a search before its tiles are full
+CANDIDATE_GROWTH = 10
 
 
 # --- one query ------------------------------------------------------------------------
@@ -106,13 +108,27 @@ def n_tiles(rows: Column, rows_per_block: int, growth: int = GROWTH) -> Column:
         F.lit(TILES), F.ceil(rows / (growth * rows_per_block))))).cast("int")
 
 
-def _block_counts(df: DataFrame, group: list[str], rows_per_block: int, name: str, growth: int = GROWTH) -> DataFrame:
-    """Number of tiles per group."""
-    return df.groupBy(*group).agg(n_tiles(F.count("*"), rows_per_block, growth).alias(name))
+def search_tiles(candidates: Column, queries: Column, cand_block_rows: int, query_block_rows: int) -> tuple[Column, Column]:
+    """Tiles of candidates and of queries for a search over so many rows.
+
+    Candidates are copied once per tile of queries and queries once per tile
+    of candidates.  The larger side therefore gets more tiles, which copies
+    the fewest rows for about ``TILE_PAIRS`` tasks.  Tiles hold the given
+    number of rows or more, up to ``CANDIDATE_GROWTH`` and ``QUERY_GROWTH`` times as many.
+    """
+    def between(n: Column, rows: Column, block: int, growth: int) -> Column:
+        return F.greatest(F.lit(1), F.ceil(rows / (growth * block)), F.least(F.ceil(rows / block), n)).cast("int")
+
+    wanted = F.ceil(F.sqrt(TILE_PAIRS * queries / F.greatest(candidates, F.lit(1))))
+    n_queries = between(wanted, queries, query_block_rows, QUERY_GROWTH)
+    return between(F.ceil(TILE_PAIRS / n_queries), candidates, cand_block_rows, CANDIDATE_GROWTH), n_queries
 
 
 def _stack(values) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in values]) if len(values) else np.zeros((0, 0))
+    out = np.empty((len(values), len(values[0]) if len(values) else 0))
+    for i, v in enumerate(values):
+        out[i] = v
+    return out
 
 
 def _cosine_matrix(q: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -181,7 +197,7 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     descending, ties by doc_id.
 
     Candidates are cut into tiles of ``cand_block_rows`` rows or more and
-    queries into tiles of ``query_block_rows`` or more (``n_tiles``); every (query tile,
+    queries into tiles of ``query_block_rows`` or more (``search_tiles``); every (query tile,
     candidate tile) pair of a group meets in one task, which keeps only its
     local top-k per query.  The local winners are then merged per query.
     """
@@ -192,17 +208,17 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     queries = materialize(queries.select(*g, "query_id", "q_vector", "k"), "topk-queries")
     if not g:
         # one group: tile counts are two numbers
-        n_c = candidates.agg(n_tiles(F.count("*"), cand_block_rows)).first()[0]
-        n_q = queries.agg(n_tiles(F.count("*"), query_block_rows, QUERY_GROWTH)).first()[0]
+        sizes = candidates.agg(F.count("*").alias("nc")).crossJoin(queries.agg(F.count("*").alias("nq")))
+        n_c, n_q = sizes.select(*search_tiles(F.col("nc"), F.col("nq"), cand_block_rows, query_block_rows)).first()
         candidates = candidates.withColumn("scope", F.lit(0))
         queries = queries.withColumn("scope", F.lit(0))
         g = ["scope"]
         c_tiled = candidates.withColumn("n_cblocks", F.lit(n_c)).withColumn("n_qblocks", F.lit(n_q))
         q_tiled = queries.withColumn("n_cblocks", F.lit(n_c)).withColumn("n_qblocks", F.lit(n_q))
     else:
-        nc = _block_counts(candidates, g, cand_block_rows, "n_cblocks")
-        nq = _block_counts(queries, g, query_block_rows, "n_qblocks", QUERY_GROWTH)
-        tiles = nc.join(nq, g)
+        sizes = candidates.groupBy(*g).agg(F.count("*").alias("nc")).join(queries.groupBy(*g).agg(F.count("*").alias("nq")), g)
+        n_c, n_q = search_tiles(F.col("nc"), F.col("nq"), cand_block_rows, query_block_rows)
+        tiles = sizes.select(*g, n_c.alias("n_cblocks"), n_q.alias("n_qblocks"))
         c_tiled = candidates.join(tiles, g)
         q_tiled = queries.join(tiles, g)
     cand = c_tiled.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -226,6 +228,25 @@ def test_a_search_copies_no_more_rows_in_proportion_when_both_sides_grow(spark):
     assert copied[1] <= 6 * copied[0] < 6 * 8 * (440_000 + 65_000)
 
 
+def test_search_requests_do_not_gather_a_models_vectors_in_one_place(spark, tmp_path):
+    from datetime import datetime
+
+    from wordmill.plans.vector_jobs import batch_nearest_documents
+    rows = np.random.default_rng(4).standard_normal((12, 100))
+    day = datetime(2024, 1, 1)
+    vectors = [(i, "m", rows[i].tolist(), day) for i in range(12)] + [(3, "m", rows[3].tolist(), day), (12, "m", None, day), (13, "other", rows[0].tolist(), day)]
+    spark.createDataFrame(vectors, "doc_id long, model string, vector array<float>, made_at timestamp").write.parquet(f"{tmp_path}/doc_vectors.parquet")
+    requests = [(1, 3, "m", 2), (2, 3, "m", None), (3, 12, "m", 2), (4, 99, "m", 2), (5, 13, "other", 2), (6, 0, "m", 0), (7, 0, "none", 2)]
+    spark.createDataFrame(requests, "request_id long, doc_id long, model string, k int").write.parquet(f"{tmp_path}/search_requests.parquet")
+    found = batch_nearest_documents(spark, str(tmp_path))
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    nearest = [int(i) for i in np.argsort(-(unit @ unit[3])) if i != 3]
+    assert {(r.request_id, r["rank"], r.doc_id) for r in found.collect()} == {
+        (request, i + 1, nearest[i]) for request, k in ((1, 2), (2, 5)) for i in range(k)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(model#" in plan and not re.search(r"hashpartitioning\(model#\d+, \d+\)", plan)
+
+
 def test_cluster_texts_are_tokenized_once_for_their_terms(spark):
     from wordmill.plans.vector_jobs import characteristic_terms
     corpus = spark.createDataFrame([(1, "red apple"), (2, "")], "doc_id long, text string")

@@ -63,6 +63,33 @@ def test_blocked_top_k_matches_brute_force(spark):
             assert s == pytest.approx(_brute_cos(vecs[q], vecs[d]), abs=1e-12)
 
 
+def test_top_k_with_many_equal_zero_and_broken_vectors(spark):
+    vecs = np.random.default_rng(5).standard_normal((400, 6)).astype(np.float32)
+    vecs[100:300], vecs[300:340], vecs[340, 2], vecs[341, 0] = vecs[0], 0, np.nan, np.inf
+    vecs[342:380] = vecs[1] * (1 + np.arange(38)[:, None] * 1e-7)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "doc_id long, vector array<float>")
+    queries = rows.selectExpr("doc_id query_id", "vector q_vector", "cast(doc_id % 7 as int) k")
+    found = {}
+    for r in sim.blocked_top_k(queries, rows, (), cand_block_rows=150).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.doc_id)
+    fine = [i for i in range(400) if i not in (340, 341)]
+    assert not {340, 341} & found.keys()
+    for q in fine:
+        near = [(-round(_brute_cos(vecs[q].astype(float), vecs[d].astype(float)), 6), d) for d in fine if d != q]
+        assert found.get(q, []) == [d for _, d in sorted(near)[:q % 7]], q
+
+
+def test_a_search_compares_vectors_in_little_memory():
+    import tracemalloc
+    rows = np.random.default_rng(8).standard_normal((30_000, 20)).astype(np.float32)
+    side = sim._side(np.arange(30_000), rows)
+    tracemalloc.start()
+    found = list(sim._nearest_in_tile(side.at(slice(500)), np.full(500, 3), side, 256))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(ids) for ids, _, _ in found) == 1500 and peak < 60 << 20
+
+
 def test_threshold_pairs_match_brute_force(spark):
     dim, n = 4, 90
     vecs = _random_vectors(n, dim, 2)

@@ -16,6 +16,7 @@ inverted list) is cut into more tiles instead of landing in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -131,31 +132,59 @@ def _stack(values) -> np.ndarray:
     return out
 
 
-def _cosine_matrix(q: np.ndarray, c: np.ndarray) -> np.ndarray:
-    qn = np.sqrt(np.einsum("ij,ij->i", q, q))
-    cn = np.sqrt(np.einsum("ij,ij->i", c, c))
-    denom = np.outer(qn, cn)
-    dots = q @ c.T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        sims = np.where(denom == 0, 0.0, dots / np.where(denom == 0, 1.0, denom))
-    return sims
-
-
-def _best_k(sims: np.ndarray, ids: np.ndarray, k: int, digits: int = 6) -> np.ndarray:
-    """Indices of the best ``k`` entries of ``sims`` by (rounded score desc, id asc)."""
-    valid = np.isfinite(sims)
-    n = int(valid.sum())
-    if n == 0 or k <= 0:
-        return np.zeros(0, dtype=np.int64)
-    r = np.where(valid, np.round(sims, digits), -np.inf)
-    kk = min(k, n)
-    if kk < len(r):
-        cut = np.partition(r, len(r) - kk)[len(r) - kk]
-        cand = np.nonzero(r >= cut)[0]
-    else:
-        cand = np.nonzero(valid)[0]
-    order = np.lexsort((ids[cand], -r[cand]))
-    return cand[order[:kk]]
+class Side(NamedTuple):
+    """One side of a tile: ids, vectors, their lengths, and the vectors scaled to length one in single precision."""
+
+    ids: np.ndarray
+    rows: np.ndarray
+    length: np.ndarray
+    rough: np.ndarray
+
+    def at(self, places) -> Side:
+        return Side(*(values[places] for values in self))
+
+
+def _side(ids: np.ndarray, rows: np.ndarray) -> Side:
+    length = np.sqrt(np.einsum("ij,ij->i", rows, rows, dtype=np.float64))
+    rough = np.empty(rows.shape, np.float32)
+    np.divide(rows, np.where(length == 0, 1, length)[:, None], out=rough, casting="same_kind")
+    return Side(ids, rows, length, rough)
+
+
+def _k_best(i: np.ndarray, j: np.ndarray, q: Side, c: Side, ks: np.ndarray, digits: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of pairs (query ``i``, candidate ``j``) the ``k`` best of every query by (rounded cosine desc, id asc), with their cosine."""
+    dots = np.concatenate([np.einsum("ij,ij->i", q.rows[i[at:at + PAIRS_AT_ONCE]], c.rows[j[at:at + PAIRS_AT_ONCE]], dtype=np.float64)
+                           for at in range(0, len(i), PAIRS_AT_ONCE)] or [np.zeros(0)])
+    lengths = q.length[i] * c.length[j]
+    sims = np.where(lengths == 0, 0.0, dots / np.where(lengths == 0, 1.0, lengths))
+    order = np.lexsort((c.ids[j], -np.round(sims, digits), i))
+    i, j, sims = i[order], j[order], sims[order]
+    best = np.arange(len(i)) - np.searchsorted(i, i) < ks[i]
+    return i[best], j[best], sims[best]
+
+
+def _nearest_in_tile(q: Side, ks: np.ndarray, c: Side, chunk: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query, document and cosine of every query's ``k`` best candidates, never itself.
+
+    ``chunk`` queries and some candidates at a time are compared in single
+    precision; what may be among the best is settled in double.
+    """
+    for start in range(0, len(q.ids), chunk):
+        wanted = int(ks[start:start + chunk].max()) + 1  # one may be the query itself
+        width = max(CELLS // chunk, 2 * wanted)
+        floor, i, j = -np.inf, np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for first in range(0, len(c.ids), width):
+            scores = q.rough[start:start + chunk] @ c.rough[first:first + width].T
+            if scores.shape[1] >= wanted:
+                floor = np.maximum(floor, np.partition(scores, -wanted, axis=1)[:, -wanted, None] - 2 * ROUGH)
+            row, col = np.divmod(np.flatnonzero(scores >= floor), scores.shape[1])
+            row, col = start + row, first + col
+            other = q.ids[row] != c.ids[col]
+            i, j = np.concatenate([i, row[other]]), np.concatenate([j, col[other]])
+            if len(i) > PAIRS_AT_ONCE:
+                i, j, _ = _k_best(i, j, q, c, ks)
+        i, j, sims = _k_best(i, j, q, c, ks)
+        yield q.ids[i], c.ids[j], sims
 
 
 def _scan_clustered(keys: list[str], solve):
@@ -247,26 +276,19 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, group: tuple[str, .
     clustered = both.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(*keys, "side")
 
     def solve(tile: pd.DataFrame):
-        c_pdf = tile[tile["side"] == 0]
-        q_pdf = tile[tile["side"] == 1]
+        # a vector that is not finite is similar to none
+        tile = tile[np.isfinite([v.sum(dtype=np.float64) for v in tile["vector"]])].sort_values("id")
+        c_pdf, q_pdf = tile[tile["side"] == 0], tile[tile["side"] == 1]
         if c_pdf.empty or q_pdf.empty:
             return
-        c_mat = _stack(c_pdf["vector"].values)
-        c_ids = c_pdf["id"].to_numpy(dtype=np.int64)
-        q_ids_all = q_pdf["id"].to_numpy(dtype=np.int64)
-        ks = q_pdf["k"].to_numpy(dtype=np.int64)
-        out_q, out_d, out_s = [], [], []
-        step = min(chunk, max(1, CELLS // len(c_ids)))
-        for start in range(0, len(q_pdf), step):
-            q_mat = _stack(q_pdf["vector"].values[start:start + step])
-            sims = _cosine_matrix(q_mat, c_mat)
-            for i in range(sims.shape[0]):
-                qid = q_ids_all[start + i]
-                row = np.where(c_ids == qid, -np.inf, sims[i])
-                best = _best_k(row, c_ids, int(ks[start + i]))
-                out_q.append(np.full(len(best), qid, dtype=np.int64))
-                out_d.append(c_ids[best])
-                out_s.append(sims[i][best])
+        ks = q_pdf["k"].to_numpy(np.int64)
+        most = ks.max() + 1  # one may be the query itself
+        # of candidates that are equally near, those with the smallest ids are the best: of copies of a vector, and of all for a zero vector
+        few = c_pdf[c_pdf.groupby([hash(v.tobytes()) for v in c_pdf["vector"]]).cumcount() < most]
+        q, c, smallest = (_side(part["id"].to_numpy(np.int64), np.stack(part["vector"].values)) for part in (q_pdf, few, c_pdf[:most]))
+        zero = q.length == 0
+        found = [*_nearest_in_tile(q.at(~zero), ks[~zero], c, chunk), *_nearest_in_tile(q.at(zero), ks[zero], smallest, chunk)]
+        out_q, out_d, out_s = zip(*found, strict=True)
         n = sum(len(x) for x in out_q)
         if n == 0:
             return

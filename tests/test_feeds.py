@@ -111,6 +111,18 @@ def test_batches_write_their_own_rows_and_replace_themselves(spark):
     assert {r.k: r.v for r in newest_rows(rows, ["k"]).collect()} == {**dict.fromkeys(range(50), 0), 7: 1, 99: None}
 
 
+def test_a_single_batch_is_read_without_a_shuffle(spark):
+    p, schema = scratch_path(spark, "batches"), "k int, v int"
+    shuffles = []
+    for batch_id in range(2):
+        write_batch(spark.createDataFrame([(1, batch_id), (None, 5), (batch_id + 2, None)], schema), p, batch_id)
+        rows = newest_rows(read_batches(spark, p, schema, numbered=True), ["k"])
+        assert rows.columns == ["k", "v"]
+        assert {r.k: r.v for r in rows.collect()} == {1: batch_id, None: 5, **dict.fromkeys(range(2, batch_id + 3))}
+        shuffles.append("Exchange" in rows._jdf.queryExecution().executedPlan().toString())
+    assert shuffles == [False, True]
+
+
 def test_scan_agrees_with_strict_json_reader(spark, sf001):
     import json
     got = {r["line_id"]: (r["id"], r["text"], r["corrupt"]) for r in feed_jobs.scan_json_corpus(spark, sf001).collect()}

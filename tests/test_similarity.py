@@ -274,6 +274,12 @@ def test_search_requests_do_not_gather_a_models_vectors_in_one_place(spark, tmp_
     assert "hashpartitioning(model#" in plan and not re.search(r"hashpartitioning\(model#\d+, \d+\)", plan)
 
 
+def test_a_search_of_few_tiles_copies_the_smaller_side(spark):
+    sizes = spark.createDataFrame([(44_000, 5_700), (5_700, 44_000), (900, 0), (4_400, 600)], "c long, q long")
+    tiles = [tuple(r) for r in sizes.select(*sim.search_tiles(sizes.c, sizes.q, 20_000, 2000)).collect()]
+    assert tiles[0] == (3, 1) and tiles[1][0] == 1 < tiles[1][1] and tiles[2:] == [(1, 1), (1, 1)]
+
+
 def test_cluster_texts_are_tokenized_once_for_their_terms(spark):
     from wordmill.plans.vector_jobs import characteristic_terms
     corpus = spark.createDataFrame([(1, "red apple"), (2, "")], "doc_id long, text string")

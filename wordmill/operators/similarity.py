@@ -114,15 +114,16 @@ def search_tiles(candidates: Column, queries: Column, cand_block_rows: int, quer
 
     Candidates are copied once per tile of queries and queries once per tile
     of candidates.  The larger side therefore gets more tiles, which copies
-    the fewest rows for about ``TILE_PAIRS`` tasks.  Tiles hold the given
-    number of rows or more, up to ``CANDIDATE_GROWTH`` and ``QUERY_GROWTH`` times as many.
+    the fewest rows for about ``TILE_PAIRS`` tasks, or for fewer while tiles
+    of the given numbers of rows make fewer.  Tiles hold the given number of
+    rows or more, up to ``CANDIDATE_GROWTH`` and ``QUERY_GROWTH`` times as many.
     """
     def between(n: Column, rows: Column, block: int, growth: int) -> Column:
         return F.greatest(F.lit(1), F.ceil(rows / (growth * block)), F.least(F.ceil(rows / block), n)).cast("int")
 
-    wanted = F.ceil(F.sqrt(TILE_PAIRS * queries / F.greatest(candidates, F.lit(1))))
-    n_queries = between(wanted, queries, query_block_rows, QUERY_GROWTH)
-    return between(F.ceil(TILE_PAIRS / n_queries), candidates, cand_block_rows, CANDIDATE_GROWTH), n_queries
+    tasks = F.least(F.lit(TILE_PAIRS), F.ceil(candidates / cand_block_rows) * F.ceil(queries / query_block_rows))
+    n_queries = between(F.round(F.sqrt(tasks * queries / F.greatest(candidates, F.lit(1)))), queries, query_block_rows, QUERY_GROWTH)
+    return between(F.ceil(tasks / n_queries), candidates, cand_block_rows, CANDIDATE_GROWTH), n_queries
 
 
 def _stack(values) -> np.ndarray:
